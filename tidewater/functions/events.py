@@ -68,7 +68,7 @@ _FILE = r"(\d{4}-\d{2}-\d{2})/\d{4}-\d{2}-\d{2}-(\d{1,2})\.json\.gz$"
 def file_day(archive_file: str | Column = "archive_file") -> Column:
     """UTC day named by an hourly archive path ``YYYY-MM-DD/YYYY-MM-DD-H.json.gz``."""
     return F.try_to_date(F.regexp_extract(_col(archive_file), r"^(\d{4}-\d{2}-\d{2})/", 1),
-                         F.lit("yyyy-MM-dd"))
+                         "yyyy-MM-dd")
 
 
 def file_hour(archive_file: str | Column = "archive_file") -> Column:

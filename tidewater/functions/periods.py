@@ -17,10 +17,10 @@ def _form(period: Column) -> Column:
 def period_is_valid(period: str | Column, today: dt.date) -> Column:
     """Exact ASCII form, year 2010..today's year, month 01-12, real date."""
     p = F.col(period) if isinstance(period, str) else period
-    year = F.substring(p, 1, 4).cast("int")
-    month = F.substring(p, 6, 2).cast("int")
+    year = F.substring(p, 1, 4).try_cast("int")
+    month = F.substring(p, 6, 2).try_cast("int")
     real = F.try_to_date(F.when(F.length(p) == 7, F.concat(p, F.lit("-01"))).otherwise(p),
-                         F.lit("yyyy-MM-dd"))
+                         "yyyy-MM-dd")
     ok = (_form(p) & year.between(FIRST_YEAR, today.year) & month.between(1, 12)
           & real.isNotNull())
     return F.coalesce(ok, F.lit(False))
@@ -35,7 +35,7 @@ def period_kind(period: str | Column, today: dt.date) -> Column:
 def period_first_day(period: str | Column) -> Column:
     p = F.col(period) if isinstance(period, str) else period
     return F.try_to_date(F.when(F.length(p) == 7, F.concat(p, F.lit("-01"))).otherwise(p),
-                         F.lit("yyyy-MM-dd"))
+                         "yyyy-MM-dd")
 
 
 def period_last_day(period: str | Column) -> Column:
