@@ -55,40 +55,54 @@ ROLLUP_COLS = ["day", "repo_id", "repo_name", "PullRequestEvent_sum", "IssuesEve
                "ForkEvent_count"]
 
 
-def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame) -> None:
+def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
+                      source: str = "archive_day") -> None:
     """Fold a batch of archive days into the daily per-repo rollup.
 
-    The batch's kept rows are stored under (day, archive_day) partitions,
-    replacing any earlier copy of the same archive days, so reprocessing a day
+    The batch's kept rows are stored by event day with their source (the
+    archive day for daily batches, the file for streamed files); rows of the
+    same sources stored earlier are replaced, so reprocessing a day or a file
     is harmless.  Then only the (day, repo) rows the batch touches are
-    recomputed from the stored rows of those days; distinct forking users
+    recomputed from the stored rows of those days: distinct forking users
     cannot be added up, so recomputing is what keeps them exact.
     """
-    kept = extract.kept_flat(raw_batch, extra=("archive_file",)).withColumn(
-        "archive_day", F.substring("archive_file", 1, 10))
-    rows = kept.select("day", "archive_day", "actor_id", "actor_login", "repo_id", "repo_name",
+    kept = extract.kept_flat(raw_batch, extra=("archive_file",))
+    if source == "archive_day":
+        kept = kept.withColumn("source", F.substring("archive_file", 1, 10))
+    else:
+        kept = kept.withColumn("source", F.col("archive_file"))
+    rows = kept.select("day", "source", "actor_id", "actor_login", "repo_id", "repo_name",
                        "type")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "archive_day").parquet(f"{root}/rows"))
-    touched = rows.select("day", *REPO).distinct()
-    days = [r[0] for r in touched.select("day").distinct().collect()]
-    if not days:
+    all_days = [r[0] for r in rows.select("day").distinct().collect()]
+    days = [d for d in all_days if d is not None]
+    has_null_day = len(days) < len(all_days)
+    if not all_days:
         return
-    day_filter = F.col("day").isin([d for d in days if d is not None])
-    if None in days:
+    day_filter = F.col("day").isin(days)
+    if has_null_day:
         day_filter = day_filter | F.col("day").isNull()
-    stored_rows = spark.read.parquet(f"{root}/rows").filter(day_filter)
+    sources = rows.select("source").distinct()
+    try:
+        stored = spark.read.parquet(f"{root}/rows").filter(day_filter).select(*rows.columns)
+    except Exception:
+        stored = spark.createDataFrame([], rows.schema)
+    # A batch names a bounded number of files or days, so its source list is
+    # small enough to broadcast.
+    all_rows = (stored.join(F.broadcast(sources), "source", "left_anti")
+                      .unionByName(rows).checkpoint())
+    files.replace_partitions(all_rows, f"{root}/rows", "day")
+
+    touched = rows.select("day", *REPO).distinct().alias("t")
 
     def null_safe(a: DataFrame, b: DataFrame):
         return [a[c].eqNullSafe(b[c]) for c in ("day", *REPO)]
 
-    t = touched.alias("t")
-    affected = stored_rows.join(t, null_safe(stored_rows, t), "left_semi")
+    affected = all_rows.join(touched, null_safe(all_rows, touched), "left_semi")
     fresh = rollups.repo_daily(affected)
     try:
         current = spark.read.parquet(f"{root}/rollup").filter(day_filter).select(*ROLLUP_COLS)
     except Exception:
         current = spark.createDataFrame([], fresh.schema).select(*ROLLUP_COLS)
-    kept_rows = current.join(t, null_safe(current, t), "left_anti")
+    kept_rows = current.join(touched, null_safe(current, touched), "left_anti")
     merged = kept_rows.unionByName(fresh.select(*ROLLUP_COLS)).checkpoint()
     files.replace_partitions(merged, f"{root}/rollup", "day")

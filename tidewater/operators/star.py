@@ -186,3 +186,36 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
 def versioned_star(wh: Warehouse) -> DataFrame:
     return warehouse.star_join(wh.read("fact_events", FACTS), wh.read_versioned("actors"),
                                wh.read("repos"), wh.read("events_dict"))
+
+
+def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -> None:
+    """Insert-only load that stores each (user, repo, second) fact once.
+
+    Unseen actors, repos and types go in first; then one candidate per
+    natural key is appended unless that key is stored already.  Loading the
+    same rows again, or rows of a replayed or late file, adds nothing.
+    """
+    events = batch_events(raw)
+    names = type_names.select(F.col(type_names.columns[0]).alias("event")).unionByName(
+        events.select(F.col("type").alias("event")))
+    types = _insert_new(wh, "events_dict", wh.read("events_dict"), names, ("event",))
+    actors = _insert_new(wh, "actors", wh.read("actors"), events, warehouse.ACTOR_MEMBER)
+    repos = _insert_new(wh, "repos", wh.read("repos"), events, warehouse.REPO_MEMBER)
+    wh.append("set_aside", extract.set_aside(events).drop("display_login"))
+    candidates = warehouse.dedup_candidates(extract.loadable(events))
+    days = [r[0] for r in candidates.select(F.to_date("time")).distinct().collect()]
+    if not days:
+        return
+    a = actors.select(F.col("id").alias("actor_key"), *warehouse.ACTOR_MEMBER)
+    r = repos.select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER)
+    t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
+    keyed = (candidates.join(a, list(warehouse.ACTOR_MEMBER))
+                       .join(r, list(warehouse.REPO_MEMBER))
+                       .join(F.broadcast(t), "type", "left"))
+    stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
+                .select("actor_key", "repo_key", "time"))
+    unseen = keyed.join(stored, ["actor_key", "repo_key", "time"], "left_anti")
+    seq = _next_fact_seq(wh, events.select("load_date").distinct())
+    facts = (_fact_ids(unseen, seq).withColumn("day", F.to_date("time"))
+             .select(*FACTS.fieldNames()))
+    facts.write.mode("append").partitionBy("day").parquet(wh.path("fact_events"))
