@@ -39,17 +39,22 @@ def _bucket_of(df: DataFrame, col: str, buckets: int) -> DataFrame:
 
 
 def assign_keys(new: DataFrame, order: list[str], start: int, id_col: str = "id",
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, ordered: bool = True) -> DataFrame:
     """Give each row of ``new`` an id start, start+1, ... in ``order``.
 
     ``order`` must identify rows uniquely.  The bucket count defaults to the
     shuffle partition count; the bucket boundaries and per-bucket counts
-    brought to the driver are bounded by it.
+    brought to the driver are bounded by it.  With ``ordered=False`` the ids
+    are still dense and unique but follow (hash bucket, order), which saves
+    the pass that finds range boundaries.
     """
     spark = new.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = _bucket_of(new, order[0], buckets)
+    if ordered:
+        bucketed = _bucket_of(new, order[0], buckets)
+    else:
+        bucketed = new.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most ``buckets`` rows: a cumulative sum over them is cheap.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

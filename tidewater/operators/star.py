@@ -131,6 +131,14 @@ def staged_star(wh: Warehouse) -> DataFrame:
                                wh.read("events_dict"))
 
 
+def materialize_batch(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Write a batch's kept, flattened events once to the staging area and
+    read them back, so the later steps scan a compact extract instead of
+    decoding the raw events again."""
+    wh.replace("staging/batch", batch_events(raw))
+    return wh.read("staging/batch")
+
+
 def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -> None:
     """Load one batch into the star with actor history and de-duplicated facts.
 
@@ -138,24 +146,23 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     a replayed day leaves the actor versions unchanged; facts whose natural
     key is stored already are skipped, so it adds no facts either.
     """
-    spark = wh.spark
-    events = batch_events(raw)
-    fresh = events.join(wh.loaded_dates("actors"), "load_date", "left_anti")
-    actors = wh.read_versioned("actors")
-    next_actors = warehouse.apply_versions(actors, fresh)
+    events = materialize_batch(wh, raw)
+    loaded = {r[0] for r in wh.loaded_dates("actors").collect()}
+    batch_dates = [r[0] for r in events.select("load_date").distinct().collect()]
+    new_dates = [d for d in batch_dates if d is not None and d not in loaded]
     repos_now = wh.read("repos")
-    new_dates = fresh.select("load_date").distinct()
-    if not new_dates.isEmpty():
+    if new_dates:
+        fresh = events.filter(F.col("load_date").isin(new_dates))
+        next_actors = warehouse.apply_versions(wh.read_versioned("actors"), fresh)
         # The next version is written first and made current only after the
         # table rules hold on what was written.
         seq, written = wh.stage_version("actors", next_actors)
-        violations = warehouse.check_dimension_constraints(written, repos_now).filter(
-            F.col("rule").isin("id_not_null", "id_unique", "member_not_null", "version_unique",
-                               "open_unique", "no_overlap", "valid_interval")
-            & (F.col("violations") > 0) & (F.col("table_name") == "actors"))
-        if not violations.isEmpty():
-            raise ValueError(f"actor versions break rules: {violations.collect()}")
-        wh.commit_version("actors", seq, new_dates)
+        bad = warehouse.actor_version_violations(written).collect()
+        broken = {k: v for row in bad for k, v in row.asDict().items() if v}
+        if broken:
+            raise ValueError(f"actor versions break rules: {broken}")
+        dates = wh.spark.createDataFrame([(d,) for d in new_dates], "load_date date")
+        wh.commit_version("actors", seq, dates)
     actors = wh.read_versioned("actors")
     types = _insert_new(wh, "events_dict", wh.read("events_dict"), type_names.select(
         F.col(type_names.columns[0]).alias("event")), ("event",))
@@ -163,7 +170,7 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     wh.append("set_aside", extract.set_aside(events).drop("display_login"))
 
     candidates = warehouse.dedup_candidates(extract.loadable(events), batch_col="load_date")
-    days = [r[0] for r in candidates.select("time").select(F.to_date("time")).distinct().collect()]
+    days = [r[0] for r in events.select("day").distinct().collect() if r[0] is not None]
     stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
                 .select("actor_key", "repo_key", "time"))
     stored_natural = (stored.join(actors.select(F.col("id").alias("actor_key"),
@@ -180,7 +187,7 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     facts = (_fact_ids(keyed, seq).withColumn("day", F.to_date("time"))
              .select(*FACTS.fieldNames()))
     facts.write.mode("append").partitionBy("day").parquet(wh.path("fact_events"))
-    del spark
+    remove_own_folder(wh.spark, wh.path("staging/batch"))
 
 
 def versioned_star(wh: Warehouse) -> DataFrame:

@@ -124,7 +124,7 @@ def apply_versions(dim: DataFrame, batch: DataFrame) -> DataFrame:
                                F.col("start").alias("dwh_start"), "dwh_end", "prior")
     updated = versions.filter("prior").drop("prior")
     fresh = versions.filter(~F.col("prior")).drop("prior", "id")
-    fresh = assign_keys(fresh, [*ACTOR_MEMBER, "dwh_start"], next_id(dim))
+    fresh = assign_keys(fresh, [*ACTOR_MEMBER, "dwh_start"], next_id(dim), ordered=False)
     untouched = dim.join(updated.select("id"), "id", "left_anti")
     return untouched.unionByName(updated).unionByName(fresh.select(*dim.columns))
 
@@ -239,6 +239,33 @@ def check_dimension_constraints(actors: DataFrame, repos: DataFrame) -> DataFram
     return result
 
 
+def actor_version_violations(actors: DataFrame) -> DataFrame:
+    """The versioning rules a load must keep, in two passes over the table:
+    rows per id, and per member its versions in start order.  One row with a
+    count per rule."""
+    open_end = F.lit(OPEN_END).cast("date")
+    w = (Window.partitionBy(*ACTOR_MEMBER).orderBy("dwh_start", "dwh_end")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_member = (actors.withColumn("prev_end", F.max("dwh_end").over(w))
+                        .groupBy(*ACTOR_MEMBER)
+                        .agg(F.count_if(F.col("dwh_end") == open_end).alias("opens"),
+                             F.count_if(F.col("dwh_start") < F.col("prev_end")).alias("overlaps"),
+                             (F.count(F.lit(1)) - F.count_distinct("dwh_start")).alias("dup_starts"),
+                             F.count_if(F.col("id").isNull()).alias("null_ids"),
+                             F.count_if(~F.coalesce(F.col("dwh_end") > F.col("dwh_start"),
+                                                    F.lit(False))).alias("bad_intervals")))
+    member_rules = per_member.agg(
+        F.sum("null_ids").alias("id_not_null"),
+        F.count_if(F.col("actor_id").isNull() | F.col("actor_login").isNull()).alias("member_not_null"),
+        F.count_if(F.col("dup_starts") > 0).alias("version_unique"),
+        F.count_if(F.col("opens") >= 2).alias("open_unique"),
+        F.count_if(F.col("overlaps") > 0).alias("no_overlap"),
+        F.sum("bad_intervals").alias("valid_interval"))
+    repeated_ids = _repeated(actors.filter(F.col("id").isNotNull()), ["id"]).agg(
+        F.count(F.lit(1)).alias("id_unique"))
+    return member_rules.unionByName(repeated_ids, allowMissingColumns=True)
+
+
 def check_keys_unique(df: DataFrame, keys: tuple[str, ...], table: str) -> None:
     """Raise if ``keys`` or ``id`` repeat or are null; run before writing."""
     bad = df.agg(

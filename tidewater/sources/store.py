@@ -30,6 +30,7 @@ class Warehouse:
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_rows: list | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -72,17 +73,25 @@ class Warehouse:
         return (self._log().filter(F.col("table_name") == table)
                     .select("load_date").distinct())
 
+    def _versions(self) -> list:
+        """(table, load_seq) pairs of the log; one row per load, kept in memory
+        until the log changes."""
+        if self._log_rows is None:
+            self._log_rows = [tuple(r) for r in self._log().select("table_name", "load_seq")
+                              .distinct().collect()]
+        return self._log_rows
+
     def current_version(self, table: str) -> int | None:
-        top = self._log().filter(F.col("table_name") == table).agg(F.max("load_seq")).first()[0]
-        return None if top is None else int(top)
+        seqs = [seq for name, seq in self._versions() if name == table]
+        return max(seqs) if seqs else None
 
     def record(self, table: str, seq: int, dates: DataFrame) -> None:
         rows = dates.select(F.lit(seq).cast("bigint").alias("load_seq"),
                             F.lit(table).alias("table_name"),
                             F.col("load_date").cast("date").alias("load_date"))
-        if rows.isEmpty():
-            rows = self.spark.createDataFrame([(seq, table, None)], LOG_SCHEMA)
+        rows = rows.unionByName(self.spark.createDataFrame([(seq, table, None)], LOG_SCHEMA))
         self.append(LOG, rows)
+        self._log_rows = None
 
     # ---------------------------------------------------------------- versions
 
