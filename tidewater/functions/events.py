@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import FORK, ISSUES, OPENED, PULL_REQUEST
 
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ssXXX"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def event_time(created_at: str | Column = "created_at") -> Column:
-    """ISO-8601 UTC text ('Z' or '+00:00') as a timestamp; null otherwise."""
+    """ISO-8601 UTC text ('YYYY-MM-DDTHH:MM:SSZ' or '...+00:00') as a
+    timestamp; null otherwise.
+
+    The shape is checked with length and fixed positions, then the text is
+    cast, which uses Spark's built-in timestamp parser (faster than a
+    pattern-based formatter) and reads the zone from the text, so the result
+    does not depend on the session time zone."""
     c = _col(created_at)
-    utc = c.endswith("Z") | c.endswith("+00:00")
-    return F.when(utc, F.try_to_timestamp(c, F.lit(ISO_UTC)))
+    n = F.length(c)
+    shape = ((F.substring(c, 11, 1) == F.lit("T"))
+             & (((n == 20) & c.endswith("Z")) | ((n == 25) & c.endswith("+00:00"))))
+    return F.when(shape, c.try_cast("timestamp"))
 
 
 def event_day(time: str | Column = "time") -> Column:
@@ -43,14 +48,19 @@ def day_text(created_at: str | Column = "created_at") -> Column:
     return F.substring(_col(created_at), 1, 10)
 
 
-def is_kept(type_col: str | Column = "type", action: str | Column = "payload.action") -> Column:
-    """Forks, and PRs or issues whose action is exactly 'opened'.
+def kept_condition(type_col: str | Column = "type",
+                   action: str | Column = "payload.action") -> Column:
+    """Forks, and PRs or issues whose action is exactly 'opened', as a filter.
 
-    Never null: a null type or action gives false.
-    """
+    Null when the type or action is null, which a filter drops.  Built only
+    from comparisons, IN and OR, so Parquet can evaluate it in the scan."""
     t, a = _col(type_col), _col(action)
-    opened = t.isin(PULL_REQUEST, ISSUES) & (a == F.lit(OPENED))
-    return F.coalesce((t == F.lit(FORK)) | opened, F.lit(False))
+    return (t == F.lit(FORK)) | (t.isin(PULL_REQUEST, ISSUES) & (a == F.lit(OPENED)))
+
+
+def is_kept(type_col: str | Column = "type", action: str | Column = "payload.action") -> Column:
+    """``kept_condition`` as a flag that is never null."""
+    return F.coalesce(kept_condition(type_col, action), F.lit(False))
 
 
 def is_loadable(*cols: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.events import (
-    event_day, event_time, is_kept, is_loadable, month_start, month_text,
+    event_day, event_time, is_loadable, kept_condition, month_start, month_text,
 )
 from tidewater.schemas import FORK, ISSUES, PULL_REQUEST
 
@@ -20,7 +20,7 @@ STAR_KEYS = ("actor_id", "actor_login", "repo_id", "repo_name", "time")
 
 def keep_activity(raw: DataFrame) -> DataFrame:
     """Forks, opened PRs and opened issues; the filter reaches the Parquet scan."""
-    return raw.filter(is_kept("type", "payload.action"))
+    return raw.filter(kept_condition("type", "payload.action"))
 
 
 def flatten(raw: DataFrame, *, display_login: bool = False, event_id: bool = False,
