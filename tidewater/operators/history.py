@@ -16,10 +16,14 @@ from tidewater.functions.events import month_start
 def _seen(events: DataFrame, key: str, name: str, count_name: str) -> DataFrame:
     present = events.filter(F.col(key).isNotNull() & F.col(name).isNotNull()
                             & F.col("time").isNotNull())
-    members = present.groupBy(key, name).agg(
-        F.min("time").alias("first_seen"),
-        F.max("time").alias("last_seen"),
-        F.count_distinct("event_id").alias("events"))
+    # Copies of an event share its id: one row per (member, id) first, then
+    # per member, instead of a distinct aggregate.
+    per_event = present.groupBy(key, name, "event_id").agg(
+        F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))
+    members = per_event.groupBy(key, name).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"))
     # One row per member, so each id's window holds only its few names.
     per_id = Window.partitionBy(key)
     return members.withColumn(count_name, F.count(F.lit(1)).over(per_id))

@@ -30,47 +30,57 @@ def hourly_type_volume(raw: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("events")))
 
 
-def _delivery(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "archive_file", "id",
-        event_time("created_at").alias("time"),
-        file_hour("archive_file").alias("file_hour"),
-        (F.col("actor").isNull() | F.col("actor.id").isNull()).alias("null_actor"),
-        F.col("payload").isNull().alias("no_payload"))
+def _per_file_hour(raw: DataFrame, *keys: str) -> DataFrame:
+    """Rows per archive file, hour of event time and ``keys``.
+
+    The file hour is parsed once per aggregated row rather than per event:
+    a row is late when its hour starts before the file hour, because file
+    hours fall on hour boundaries."""
+    timed = raw.select("archive_file", *keys,
+                       F.date_trunc("hour", event_time("created_at")).alias("event_hour"))
+    counted = timed.groupBy("archive_file", "event_hour", *keys).agg(
+        F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("file_hour", file_hour("archive_file"))
 
 
 def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
     """Per hourly file: rows, rows older than the file hour, and the largest
     delay in whole hours between the file hour and the row's hour."""
-    d = _delivery(raw)
-    late = F.col("time") < F.col("file_hour")
-    delay = (F.unix_timestamp("file_hour") - F.unix_timestamp(F.date_trunc("hour", "time"))) / 3600
+    d = _per_file_hour(raw)
+    late = F.col("event_hour") < F.col("file_hour")
+    delay = ((F.unix_timestamp("file_hour") - F.unix_timestamp("event_hour")) / 3600).cast("bigint")
     return d.groupBy("archive_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(late).alias("late_rows"),
-        F.coalesce(F.max(F.when(late, delay.cast("bigint"))), F.lit(0).cast("bigint"))
-         .alias("max_delay_hours"))
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"),
+        F.coalesce(F.max(F.when(late, delay)), F.lit(0).cast("bigint")).alias("max_delay_hours"))
 
 
 def daily_quality_report(raw: DataFrame) -> DataFrame:
     """Per UTC day of the archive files: rows, distinct ids, null actors, null
     times, missing payloads and late rows."""
-    d = _delivery(raw).withColumn("day", file_day("archive_file"))
-    # Distinct ids come from a pre-aggregation on (day, id), so the day-level
-    # step sees each id once and needs no distinct aggregate.
-    per_id = d.groupBy("day", "id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("null_actor").alias("null_actor"),
-        F.count_if(F.col("time").isNull()).alias("null_time"),
-        F.count_if("no_payload").alias("no_payload"),
-        F.count_if(F.col("time") < F.col("file_hour")).alias("late"))
+    flags = raw.select(
+        "archive_file", "id", "created_at",
+        (F.col("actor").isNull() | F.col("actor.id").isNull()).alias("null_actor"),
+        F.col("payload").isNull().alias("no_payload"))
+    per_file = _per_file_hour(flags, "id", "null_actor", "no_payload")
+    late = F.col("event_hour") < F.col("file_hour")
+    # Copies of an event share day and id: the day-level step sees each id
+    # once and needs no distinct aggregate.
+    per_id = (per_file.withColumn("day", file_day("archive_file"))
+                      .groupBy("day", "id").agg(
+                          F.sum("n").alias("n"),
+                          F.sum(F.when(F.col("null_actor"), F.col("n"))).alias("null_actor"),
+                          F.sum(F.when(F.col("event_hour").isNull(), F.col("n"))).alias("null_time"),
+                          F.sum(F.when(F.col("no_payload"), F.col("n"))).alias("no_payload"),
+                          F.sum(F.when(late, F.col("n"))).alias("late")))
+    zero = F.lit(0).cast("bigint")
     return per_id.groupBy("day").agg(
-        F.sum("n").alias("rows"),
+        F.sum("n").cast("bigint").alias("rows"),
         F.count("id").alias("distinct_ids"),
-        F.sum("null_actor").alias("null_actor_rows"),
-        F.sum("null_time").alias("null_time_rows"),
-        F.sum("no_payload").alias("no_payload_rows"),
-        F.sum("late").alias("late_rows"))
+        F.coalesce(F.sum("null_actor"), zero).cast("bigint").alias("null_actor_rows"),
+        F.coalesce(F.sum("null_time"), zero).cast("bigint").alias("null_time_rows"),
+        F.coalesce(F.sum("no_payload"), zero).cast("bigint").alias("no_payload_rows"),
+        F.coalesce(F.sum("late"), zero).cast("bigint").alias("late_rows"))
 
 
 def load_reconciliation(kept: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def load_repo_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored repository dimension merged with the events' members."""
     repos = repo_dim_prior(spark, base_dir)
     merged = warehouse.load_dimension(repos, _kept(spark, base_dir), warehouse.REPO_MEMBER)
-    return merged.select("id", "repo_id", "repo_name")
+    merged = merged.select("id", "repo_id", "repo_name").checkpoint()
+    warehouse.check_keys_unique(merged, warehouse.REPO_MEMBER, "repos")
+    return merged
 
 
 def load_actor_members(spark: SparkSession, base_dir: str) -> DataFrame:
