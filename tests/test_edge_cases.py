@@ -114,3 +114,18 @@ def test_unordered_keys_are_dense_and_unique(spark):
     df = spark.createDataFrame([(i, f"n{i}") for i in range(300)], "repo_id long, repo_name string")
     ids = sorted(r.id for r in assign_keys(df, ["repo_id", "repo_name"], 1, ordered=False).collect())
     assert ids == list(range(1, 301))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tidewater.operators.skew import salted_join
+    # One key holds most rows, as the busiest repository does.
+    big = spark.createDataFrame([(1 if i % 3 else i, f"r{i}") for i in range(3000)] + [(None, "x")],
+                                "k long, v string")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(0, 3000, 7)] + [(1, "hot")],
+                                  "k long, name string")
+    def key(r):
+        return tuple((v is None, v) for v in r)
+    plain = sorted((tuple(r) for r in big.join(small, ["k"], "left").collect()), key=key)
+    salted = sorted((tuple(r) for r in salted_join(big, small, ["k"], "left", salts=8).collect()),
+                    key=key)
+    assert salted == plain

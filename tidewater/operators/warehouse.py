@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.keys import assign_keys, next_id
+from tidewater.operators.skew import salted_join
 from tidewater.schemas import OPEN_END
 
 ACTOR_MEMBER = ("actor_id", "actor_login")
@@ -147,9 +148,8 @@ def resolve_versioned_actor_keys(events: DataFrame, versions: DataFrame,
                              & (F.col("_as_of") < F.col("dwh_end")))
                      .groupBy(*ACTOR_MEMBER, "_as_of")
                      .agg(F.max(F.struct("dwh_start", "_vid")).getField("_vid").alias("actor_key")))
-    return (events.withColumn("_as_of", F.col(as_of))
-                  .join(matched, [*ACTOR_MEMBER, "_as_of"], "left")
-                  .drop("_as_of"))
+    return salted_join(events.withColumn("_as_of", F.col(as_of)), matched,
+                       [*ACTOR_MEMBER, "_as_of"], "left").drop("_as_of")
 
 
 # ---------------------------------------------------------------- facts
@@ -158,13 +158,14 @@ def resolve_keys(flat: DataFrame, actors: DataFrame, repos: DataFrame,
                  types: DataFrame) -> DataFrame:
     """Add actor_key, repo_key and event_type_key by equality on the members
     and the type name; a miss gives a null key.  The type dictionary is tiny
-    and broadcast; the dimensions are shuffled (they grow with the data)."""
+    and broadcast; the dimensions are shuffled (they grow with the data), with
+    hot members salted."""
     a = actors.select(F.col("id").alias("actor_key"), *ACTOR_MEMBER)
     r = repos.select(F.col("id").alias("repo_key"), *REPO_MEMBER)
     t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
-    return (flat.join(a, list(ACTOR_MEMBER), "left")
-                .join(r, list(REPO_MEMBER), "left")
-                .join(F.broadcast(t), "type", "left"))
+    with_actor = salted_join(flat, a, list(ACTOR_MEMBER), "left")
+    with_repo = salted_join(with_actor, r, list(REPO_MEMBER), "left")
+    return with_repo.join(F.broadcast(t), "type", "left")
 
 
 def dedup_candidates(flat: DataFrame, batch_col: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import extract, warehouse
 from tidewater.operators.keys import assign_keys, next_id
+from tidewater.operators.skew import salted_join
 from tidewater.sources.tables import (
     activity_events, actor_dim_prior, event_kinds, repo_dim_prior,
 )
@@ -63,8 +64,8 @@ def resolve_repo_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     repos = repo_dim_prior(spark, base_dir).select(F.col("id").alias("repo_key"),
                                                    "repo_id", "repo_name")
     kept = _kept(spark, base_dir).select("event_id", "repo_id", "repo_name")
-    return kept.join(repos, ["repo_id", "repo_name"], "left") \
-               .select("event_id", "repo_id", "repo_name", "repo_key")
+    joined = salted_join(kept, repos, ["repo_id", "repo_name"], "left")
+    return joined.select("event_id", "repo_id", "repo_name", "repo_key")
 
 
 def resolve_versioned_actor_keys(spark: SparkSession, base_dir: str) -> DataFrame:
