@@ -53,6 +53,22 @@ def scan_hourly_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return df.withColumn("archive_file", df["_metadata.file_path"])
 
 
+def day_folder(root: str, day: str) -> str:
+    """Folder of one archive day: ``<root>/YYYY-MM-DD``."""
+    return f"{root.rstrip('/')}/{day}"
+
+
+def scan_raw_day(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """One archive day's hourly files (``.json.gz`` or bare ``.gz``)."""
+    return scan_hourly_files(spark, f"{day_folder(root, day)}/*.gz")
+
+
+def scan_raw_month(spark: SparkSession, root: str, month: str) -> DataFrame:
+    """Every day folder of a month ('YYYY-MM') in one read; days that are
+    missing are simply absent (see ``operators.archive.archive_gaps``)."""
+    return scan_hourly_files(spark, f"{root.rstrip('/')}/{month}-*/*.gz")
+
+
 def read_dictionary(spark: SparkSession, path: str, header: bool) -> DataFrame:
     """The event-type list: one CSV column, with or without a ``name`` header."""
     return spark.read.schema("name string").option("header", header).csv(path)
