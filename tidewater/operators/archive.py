@@ -94,3 +94,15 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be decoded, unchanged."""
     return decode_lines(lines).filter(~F.col("decoded")).select("file", "line_no", "line")
+
+
+def fetch_retry_plan(fetches: DataFrame) -> DataFrame:
+    """Hourly files that have failed attempts and no successful one: the
+    files to download again, with their attempt count and last attempt."""
+    per_path = fetches.groupBy("path").agg(
+        F.count_if(F.col("http_status") == 200).alias("ok"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.max_by("http_status", "fetched_at").alias("last_status"))
+    return (per_path.filter(F.col("ok") == 0)
+                    .select("path", "attempts", "last_attempt", "last_status"))

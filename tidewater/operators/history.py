@@ -75,3 +75,16 @@ def display_login_changes(kept: DataFrame) -> DataFrame:
     changed = ~F.col("is_first") & ~F.col("display_login").eqNullSafe(F.col("previous_display"))
     return with_prev.filter(changed).select("actor_id", "actor_login", "day",
                                             "previous_display", "display_login")
+
+
+def repo_renames(events: DataFrame) -> DataFrame:
+    """Each change of a repository's name: the previous name, the new name
+    and when the new name was first seen.  Names are ordered by first
+    appearance per repository id (a handful per repository)."""
+    names = (events.filter(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull()
+                           & F.col("time").isNotNull())
+                   .groupBy("repo_id", "repo_name").agg(F.min("time").alias("first_seen")))
+    w = Window.partitionBy("repo_id").orderBy("first_seen", "repo_name")
+    return (names.withColumn("previous_name", F.lag("repo_name").over(w))
+                 .filter(F.col("previous_name").isNotNull())
+                 .select("repo_id", "previous_name", "repo_name", "first_seen"))

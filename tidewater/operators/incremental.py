@@ -2,12 +2,15 @@
 
 Parquet has no row-level MERGE, so an upsert rewrites the day partitions a
 batch touches: it reads those partitions only, combines them with the
-batch, cuts the lineage with a checkpoint (the partitions are about to be
-overwritten), and writes them back with dynamic partition overwrite.
+batch, cuts the lineage by writing the result to a staging folder first (the
+partitions are about to be overwritten), and writes them back with dynamic
+partition overwrite.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +49,7 @@ def merge_events_by_id(spark: SparkSession, store: str, raw_batch: DataFrame,
         return
     current = _read_days(spark, store, days, rows)
     new = rows.join(current.select("event_id"), "event_id", "left_anti")
-    merged = current.unionByName(new).checkpoint()
+    merged = files.materialize(current.unionByName(new), f"{store}_staging/{uuid.uuid4().hex}")
     files.replace_partitions(merged, store, "day")
 
 
@@ -88,8 +91,9 @@ def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
         stored = spark.createDataFrame([], rows.schema)
     # A batch names a bounded number of files or days, so its source list is
     # small enough to broadcast.
-    all_rows = (stored.join(F.broadcast(sources), "source", "left_anti")
-                      .unionByName(rows).checkpoint())
+    all_rows = files.materialize(
+        stored.join(F.broadcast(sources), "source", "left_anti").unionByName(rows),
+        f"{root}/_staging/{uuid.uuid4().hex}/rows")
     files.replace_partitions(all_rows, f"{root}/rows", "day")
 
     touched = rows.select("day", *REPO).distinct().alias("t")
@@ -104,5 +108,6 @@ def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
     except Exception:
         current = spark.createDataFrame([], fresh.schema).select(*ROLLUP_COLS)
     kept_rows = current.join(touched, null_safe(current, touched), "left_anti")
-    merged = kept_rows.unionByName(fresh.select(*ROLLUP_COLS)).checkpoint()
+    merged = files.materialize(kept_rows.unionByName(fresh.select(*ROLLUP_COLS)),
+                               f"{root}/_staging/{uuid.uuid4().hex}/rollup")
     files.replace_partitions(merged, f"{root}/rollup", "day")

@@ -42,3 +42,8 @@ def parse_archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines that cannot be decoded."""
     return archive.quarantine(archive_lines(spark, base_dir))
+
+
+def fetch_retry_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly files to fetch again: attempted, never successful."""
+    return archive.fetch_retry_plan(fetch_log(spark, base_dir))

@@ -32,3 +32,8 @@ def display_login_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member days whose display login changed since the previous active day."""
     kept = extract.kept_flat(activity_events(spark, base_dir), display_login=True)
     return history.display_login_changes(kept)
+
+
+def repo_renames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rename of a repository with the time the new name appeared."""
+    return history.repo_renames(_all_types(spark, base_dir))

@@ -26,7 +26,15 @@ def archive_day_batches(raw: DataFrame, days_per_batch: int) -> list[DataFrame]:
     names = sorted(r[0] for r in raw.select(F.substring("archive_file", 1, 10).alias("d"))
                    .distinct().collect() if r[0])
     groups = [names[i:i + days_per_batch] for i in range(0, len(names), days_per_batch)]
-    return [raw.filter(F.substring("archive_file", 1, 10).isin(g)) for g in groups]
+    return [raw.filter(_any_prefix(g)) for g in groups]
+
+
+def _any_prefix(days: list[str]):
+    """archive_file under any of the day folders; prefix tests reach the scan."""
+    cond = F.lit(False)
+    for d in days:
+        cond = cond | F.col("archive_file").startswith(f"{d}/")
+    return cond
 
 
 def staged_star_load(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
@@ -63,7 +71,7 @@ def load_actor_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "actor_id", "actor_login", "display_login", "dwh_start", "dwh_end")
 
 
-def merge_late_events(spark: SparkSession, base_dir: str, days_per_batch: int = 7,
+def merge_late_events(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
                       out_dir: str | None = None) -> DataFrame:
     """Kept events upserted by id into their true UTC day, batch by batch."""
     out = out_dir or new_run_dir(spark, "merge_late_events")
@@ -72,7 +80,7 @@ def merge_late_events(spark: SparkSession, base_dir: str, days_per_batch: int =
     return spark.read.parquet(f"{out}/store").select(*incremental.STORE_COLS)
 
 
-def incremental_repo_daily(spark: SparkSession, base_dir: str, days_per_batch: int = 7,
+def incremental_repo_daily(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
                            out_dir: str | None = None) -> DataFrame:
     """The daily per-repo rollup kept current batch by batch."""
     out = out_dir or new_run_dir(spark, "incremental_repo_daily")

@@ -34,6 +34,14 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a cut in the lineage, so
+    the result no longer depends on files that are about to be replaced.
+    Computes ``df`` once (a reliable checkpoint would compute it twice)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines; null fields are left out of each object."""
     df.write.mode(mode).json(path)
