@@ -129,3 +129,37 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted((tuple(r) for r in salted_join(big, small, ["k"], "left", salts=8).collect()),
                     key=key)
     assert salted == plain
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    raw = raw_events(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(tuple(r) for r in rollups.repo_daily(extract.kept_flat(raw)).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in rollups.repo_daily(extract.kept_flat(raw)).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
+
+
+def test_row_hash_tells_null_from_empty(spark):
+    from tidewater.functions.events import row_hash
+    df = spark.createDataFrame([(1, None), (1, ""), (1, "a"), (1, "a")], "i long, s string")
+    hashes = [r[0] for r in df.select(row_hash("i", "s")).collect()]
+    assert len(set(hashes)) == 3 and hashes[2] == hashes[3]
+
+
+def test_stage_from_csv_replaces(spark):
+    import tempfile
+    from tidewater.operators.star import stage_from_files
+    from tidewater.sources.store import Warehouse
+    d = tempfile.mkdtemp(prefix="stage-")
+    with open(f"{d}/a.csv", "w") as f:
+        f.write("name\nPullRequestEvent\nForkEvent\n")
+    wh = Warehouse(spark, f"{d}/wh")
+    assert stage_from_files(wh, "events_dict_staging", f"{d}/a.csv", "csv", "event string",
+                            header=True).count() == 2
+    assert stage_from_files(wh, "events_dict_staging", f"{d}/a.csv", "csv", "event string",
+                            header=True).count() == 2

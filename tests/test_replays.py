@@ -157,3 +157,30 @@ def test_streams_resume_after_stop(spark, small):
         rows(streams.stream_event_dedup(spark, small))
     rollup = spark.read.parquet(f"{out}/roll/rollup").select(*incremental.ROLLUP_COLS)
     assert rows(rollup) == rows(streams.stream_repo_daily(spark, small))
+
+
+def test_star_and_count_streams_resume(spark, small):
+    from tidewater.operators import warehouse as wops
+    from tidewater.sources.streams import line_table_stream
+    from tidewater.sources.tables import repo_dim_prior
+    from tidewater.streaming import jobs
+    import glob
+    import shutil
+    parts = _split_lines(spark, small, 2)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-star-")
+    wh = Warehouse(spark, f"{out}/wh")
+    star.create_star(wh, actors=wops.actor_members(actor_dim_prior(spark, small)),
+                     repos=repo_dim_prior(spark, small))
+    names = event_kinds(spark, small).select("name")
+    for i, part in enumerate(parts + [parts[0]]):
+        # The last round delivers the first files again, as a replayed file.
+        for f in glob.glob(f"{part}/*.parquet"):
+            shutil.copy(f, f"{landing}/part{i}.parquet")
+        lines = line_table_stream(spark, landing)
+        jobs.star_stream(lines, wh, names, f"{out}/ck_star").awaitTermination()
+        jobs.hourly_type_stream(lines, f"{out}/hourly", f"{out}/ck_hourly").awaitTermination()
+        jobs.active_users_stream(lines, f"{out}/users", f"{out}/ck_users").awaitTermination()
+    assert rows(star.staged_star(wh)) == rows(streams.incremental_star_load(spark, small))
+    assert rows(spark.read.parquet(f"{out}/hourly")) == rows(streams.stream_hourly_type_counts(spark, small))
+    assert rows(spark.read.parquet(f"{out}/users")) == rows(streams.stream_active_users_daily(spark, small))

@@ -87,3 +87,13 @@ def file_hour(archive_file: str | Column = "archive_file") -> Column:
     day = F.regexp_extract(f, _FILE, 1)
     hour = F.regexp_extract(f, _FILE, 2)
     return F.try_to_timestamp(F.concat_ws(" ", day, F.lpad(hour, 2, "0")), F.lit("yyyy-MM-dd HH"))
+
+
+def row_hash(*cols: str | Column) -> Column:
+    """MD5 of the columns' values, null-safe and unambiguous (each value is
+    length-prefixed), for detecting changed rows between loads."""
+    parts = []
+    for c in cols:
+        v = _col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")))
+    return F.md5(F.concat_ws("|", *parts))

@@ -92,6 +92,17 @@ def _next_fact_seq(wh: Warehouse, dates: DataFrame) -> int:
     return seq
 
 
+def stage_from_files(wh: Warehouse, table: str, path: str, fmt: str, schema: str,
+                     header: bool = False) -> DataFrame:
+    """Replace staging table ``table`` with files at ``path`` (``csv`` or
+    ``parquet``, read with ``schema``); returns the staged rows."""
+    reader = wh.spark.read.format(fmt).schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", header)
+    wh.replace(f"staging/{table}", reader.load(path))
+    return wh.read(f"staging/{table}")
+
+
 def load_staged_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame,
                       on_unresolved: str = "error") -> None:
     """Insert-only load of one batch through staging tables.
@@ -167,7 +178,7 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     types = _insert_new(wh, "events_dict", wh.read("events_dict"), type_names.select(
         F.col(type_names.columns[0]).alias("event")), ("event",))
     repos = _insert_new(wh, "repos", repos_now, events, warehouse.REPO_MEMBER)
-    wh.append("set_aside", extract.set_aside(events).drop("display_login"))
+    _set_aside(wh, events, "load_date")
 
     candidates = warehouse.dedup_candidates(extract.loadable(events), batch_col="load_date")
     days = [r[0] for r in events.select("day").distinct().collect() if r[0] is not None]
@@ -195,7 +206,16 @@ def versioned_star(wh: Warehouse) -> DataFrame:
                                wh.read("repos"), wh.read("events_dict"))
 
 
-def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -> None:
+def _set_aside(wh: Warehouse, events: DataFrame, key: str) -> None:
+    """Store the batch's rows that lack a key or the time under ``key``
+    partitions, replacing what an earlier run of the same batch stored."""
+    rows = extract.set_aside(events).drop("display_login")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(key).parquet(wh.path("set_aside")))
+
+
+def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame,
+                            batch_id: int | None = None) -> None:
     """Insert-only load that stores each (user, repo, second) fact once.
 
     Unseen actors, repos and types go in first; then one candidate per
@@ -208,7 +228,10 @@ def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame
     types = _insert_new(wh, "events_dict", wh.read("events_dict"), names, ("event",))
     actors = _insert_new(wh, "actors", wh.read("actors"), events, warehouse.ACTOR_MEMBER)
     repos = _insert_new(wh, "repos", wh.read("repos"), events, warehouse.REPO_MEMBER)
-    wh.append("set_aside", extract.set_aside(events).drop("display_login"))
+    if batch_id is None:
+        _set_aside(wh, events, "load_date")
+    else:
+        _set_aside(wh, events.withColumn("batch_id", F.lit(batch_id)), "batch_id")
     candidates = warehouse.dedup_candidates(extract.loadable(events))
     days = [r[0] for r in candidates.select(F.to_date("time")).distinct().collect()]
     if not days:
