@@ -174,7 +174,7 @@ def test_star_and_count_streams_resume(spark, small):
                      repos=repo_dim_prior(spark, small))
     names = event_kinds(spark, small).select("name")
     for i, part in enumerate(parts + [parts[0]]):
-        # The last round delivers the first files again, as a replayed file.
+        # The last delivery repeats the first files under a new name, as a replayed file.
         for f in glob.glob(f"{part}/*.parquet"):
             shutil.copy(f, f"{landing}/part{i}.parquet")
         lines = line_table_stream(spark, landing)

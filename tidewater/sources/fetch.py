@@ -31,15 +31,17 @@ def _fetch_partition(base_url: str, dest: str, retries: int, timeout: float):
                 for attempt in range(1, retries + 1):
                     status, size, error = 0, None, None
                     try:
-                        with urllib.request.urlopen(f"{base_url.rstrip('/')}/{path}",
-                                                    timeout=timeout) as resp:
-                            data = resp.read()
-                            status = getattr(resp, "status", None) or 200
                         target = f"{root.rstrip('/')}/{path}"
                         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                        with filesystem.open_output_stream(target) as f:
-                            f.write(data)
-                        size = len(data)
+                        with urllib.request.urlopen(f"{base_url.rstrip('/')}/{path}",
+                                                    timeout=timeout) as resp, \
+                                filesystem.open_output_stream(target) as f:
+                            status = getattr(resp, "status", None) or 200
+                            size = 0
+                            # Copied in chunks: an hourly file never sits in memory whole.
+                            while chunk := resp.read(1 << 20):
+                                f.write(chunk)
+                                size += len(chunk)
                     except urllib.error.HTTPError as exc:
                         status, error = exc.code, str(exc)
                     except (urllib.error.URLError, OSError) as exc:
