@@ -50,7 +50,7 @@ def _fact_ids(facts: DataFrame, seq: int) -> DataFrame:
 def _insert_new(wh: Warehouse, table: str, current: DataFrame, candidates: DataFrame,
                 keys: tuple[str, ...]) -> DataFrame:
     new = warehouse.new_members(candidates, current, keys)
-    keyed = assign_keys(new, list(keys), next_id(current)).select(*current.columns)
+    keyed = assign_keys(new, list(keys), next_id(current), ordered=False).select(*current.columns)
     wh.append(table, keyed)
     return wh.read(table)
 
@@ -159,8 +159,11 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     """
     events = materialize_batch(wh, raw)
     loaded = {r[0] for r in wh.loaded_dates("actors").collect()}
-    batch_dates = [r[0] for r in events.select("load_date").distinct().collect()]
-    new_dates = [d for d in batch_dates if d is not None and d not in loaded]
+    # One small collect: the batch's (load date, event day) pairs.
+    pairs = events.select("load_date", "day").distinct().collect()
+    batch_dates = {r[0] for r in pairs}
+    days = sorted({r[1] for r in pairs if r[1] is not None})
+    new_dates = sorted(d for d in batch_dates if d is not None and d not in loaded)
     repos_now = wh.read("repos")
     if new_dates:
         fresh = events.filter(F.col("load_date").isin(new_dates))
@@ -181,7 +184,6 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     _set_aside(wh, events, "load_date")
 
     candidates = warehouse.dedup_candidates(extract.loadable(events), batch_col="load_date")
-    days = [r[0] for r in events.select("day").distinct().collect() if r[0] is not None]
     stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
                 .select("actor_key", "repo_key", "time"))
     stored_natural = (stored.join(actors.select(F.col("id").alias("actor_key"),

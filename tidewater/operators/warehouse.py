@@ -39,11 +39,12 @@ def new_members(candidates: DataFrame, dim: DataFrame, keys: tuple[str, ...]) ->
 
 
 def load_dimension(dim: DataFrame, candidates: DataFrame, keys: tuple[str, ...],
-                   first_id: int = 1) -> DataFrame:
+                   first_id: int = 1, ordered: bool = True) -> DataFrame:
     """Insert-only merge: stored rows unchanged, unseen members appended with
-    ids after the largest stored id, numbered in key order."""
+    ids after the largest stored id, numbered in key order (or, with
+    ``ordered=False``, dense and unique in hash-bucket order)."""
     new = new_members(candidates, dim, keys)
-    keyed = assign_keys(new, list(keys), next_id(dim, first=first_id))
+    keyed = assign_keys(new, list(keys), next_id(dim, first=first_id), ordered=ordered)
     cols = [F.col(c) if c in keyed.columns else F.lit(None).cast(dim.schema[c].dataType).alias(c)
             for c in dim.columns]
     return dim.unionByName(keyed.select(*cols))
