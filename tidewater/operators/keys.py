@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_BUCKETS = 256
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType, T.DateType, T.TimestampType)
 
@@ -50,7 +52,8 @@ def assign_keys(new: DataFrame, order: list[str], start: int, id_col: str = "id"
     """
     spark = new.sparkSession
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Each row is compared with every boundary, so their number is capped.
+        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     if ordered:
         bucketed = _bucket_of(new, order[0], buckets)
     else:

@@ -15,6 +15,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Start shuffles wide and let AQE merge them to ~256 MB partitions, so the
+    # same jobs fit a day of data on a laptop and months on a large cluster.
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming de-duplication keeps every seen id (no event may be dropped
     # for lateness); RocksDB holds such state on local disk, not on the heap.
