@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import extract, rollups
+from tidewater.operators import extract
+from tidewater.schemas import FORK, ISSUES, PULL_REQUEST
 from tidewater.sources import files
 
 STORE_COLS = ["event_id", "day", "time", "type", "actor_id", "actor_login", "repo_id",
@@ -59,55 +60,53 @@ ROLLUP_COLS = ["day", "repo_id", "repo_name", "PullRequestEvent_sum", "IssuesEve
 
 
 def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
-                      source: str = "archive_day") -> None:
-    """Fold a batch of archive days into the daily per-repo rollup.
-
-    The batch's kept rows are stored by event day with their source (the
-    archive day for daily batches, the file for streamed files); rows of the
-    same sources stored earlier are replaced, so reprocessing a day or a file
-    is harmless.  Then only the (day, repo) rows the batch touches are
-    recomputed from the stored rows of those days: distinct forking users
-    cannot be added up, so recomputing is what keeps them exact.
+                      source: str = "archive_day", buckets: int = 8) -> None:
+    """Fold a batch of archive days (or streamed files) into the daily
+    per-repo rollup at ``root/rollup``.
+
+    The batch is reduced to counts per (day, repo, user, source), where the
+    source is the archive day for daily batches or the file for streamed
+    files, and stored under (day, repo bucket) partitions.  Only the
+    partitions the batch touches are read: their stored counts from other
+    sources are kept, those from the batch's sources are replaced (so
+    reprocessing a day or a file is harmless), and their rollup rows are
+    recomputed.  Distinct forking users cannot be added up across batches;
+    the per-user fork counts kept in the store make them exact.
     """
     kept = extract.kept_flat(raw_batch, extra=("archive_file",))
     if source == "archive_day":
         kept = kept.withColumn("source", F.substring("archive_file", 1, 10))
     else:
         kept = kept.withColumn("source", F.col("archive_file"))
-    rows = kept.select("day", "source", "actor_id", "actor_login", "repo_id", "repo_name",
-                       "type")
-    all_days = [r[0] for r in rows.select("day").distinct().collect()]
-    days = [d for d in all_days if d is not None]
-    has_null_day = len(days) < len(all_days)
-    if not all_days:
+    bucket = F.pmod(F.xxhash64("repo_id", "repo_name"), F.lit(buckets)).cast("int")
+    counts = (kept.withColumn("bucket", bucket)
+                  .groupBy("day", "bucket", "source", "actor_id", "actor_login", *REPO)
+                  .agg(F.count_if(F.col("type") == PULL_REQUEST).alias("prs"),
+                       F.count_if(F.col("type") == ISSUES).alias("issues"),
+                       F.count_if(F.col("type") == FORK).alias("forks")))
+    counts = files.materialize(counts, f"{root}/_staging/{uuid.uuid4().hex}/batch")
+    touched = counts.select("day", "bucket").distinct().collect()
+    if not touched:
         return
-    day_filter = F.col("day").isin(days)
-    if has_null_day:
-        day_filter = day_filter | F.col("day").isNull()
-    sources = rows.select("source").distinct()
+    days = sorted({r[0] for r in touched if r[0] is not None})
+    in_days = F.col("day").isin(days)
+    if any(r[0] is None for r in touched):
+        in_days = in_days | F.col("day").isNull()
+    in_parts = in_days & F.col("bucket").isin(sorted({r[1] for r in touched}))
     try:
-        stored = spark.read.parquet(f"{root}/rows").filter(day_filter).select(*rows.columns)
+        stored = spark.read.parquet(f"{root}/counts").filter(in_parts).select(*counts.columns)
     except Exception:
-        stored = spark.createDataFrame([], rows.schema)
-    # A batch names a bounded number of files or days, so its source list is
-    # small enough to broadcast.
-    all_rows = files.materialize(
-        stored.join(F.broadcast(sources), "source", "left_anti").unionByName(rows),
-        f"{root}/_staging/{uuid.uuid4().hex}/rows")
-    files.replace_partitions(all_rows, f"{root}/rows", "day")
-
-    touched = rows.select("day", *REPO).distinct().alias("t")
-
-    def null_safe(a: DataFrame, b: DataFrame):
-        return [a[c].eqNullSafe(b[c]) for c in ("day", *REPO)]
-
-    affected = all_rows.join(touched, null_safe(all_rows, touched), "left_semi")
-    fresh = rollups.repo_daily(affected)
-    try:
-        current = spark.read.parquet(f"{root}/rollup").filter(day_filter).select(*ROLLUP_COLS)
-    except Exception:
-        current = spark.createDataFrame([], fresh.schema).select(*ROLLUP_COLS)
-    kept_rows = current.join(touched, null_safe(current, touched), "left_anti")
-    merged = files.materialize(kept_rows.unionByName(fresh.select(*ROLLUP_COLS)),
-                               f"{root}/_staging/{uuid.uuid4().hex}/rollup")
-    files.replace_partitions(merged, f"{root}/rollup", "day")
+        stored = spark.createDataFrame([], counts.schema)
+    # A batch names a bounded number of files or days: a small broadcast.
+    sources = F.broadcast(counts.select("source").distinct())
+    merged = files.materialize(
+        stored.join(sources, "source", "left_anti").unionByName(counts),
+        f"{root}/_staging/{uuid.uuid4().hex}/counts")
+    files.replace_partitions(merged, f"{root}/counts", ["day", "bucket"])
+    per_user = merged.groupBy("day", "bucket", *REPO, "actor_id", "actor_login").agg(
+        F.sum("prs").alias("prs"), F.sum("issues").alias("issues"), F.sum("forks").alias("forks"))
+    rollup = per_user.groupBy("day", "bucket", *REPO).agg(
+        F.sum("prs").alias("PullRequestEvent_sum"),
+        F.sum("issues").alias("IssuesEvent_sum"),
+        F.count_if(F.col("forks") > 0).alias("ForkEvent_count"))
+    files.replace_partitions(rollup, f"{root}/rollup", ["day", "bucket"])

@@ -19,10 +19,11 @@ def append_partitioned(df: DataFrame, path: str, by: str = "day") -> None:
     df.write.mode("append").partitionBy(by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str = "day") -> None:
+def replace_partitions(df: DataFrame, path: str, by: str | list[str] = "day") -> None:
     """Replace only the ``by=`` partitions present in ``df``; others stay."""
+    cols = [by] if isinstance(by, str) else list(by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(by).parquet(path))
+       .partitionBy(*cols).parquet(path))
 
 
 def replace_table(df: DataFrame, path: str) -> None:
