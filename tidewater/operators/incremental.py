@@ -1,10 +1,11 @@
 """Upserts into day-partitioned stores, one batch of archive days at a time.
 
-Parquet has no row-level MERGE, so an upsert rewrites the day partitions a
-batch touches: it reads those partitions only, combines them with the
-batch, cuts the lineage by writing the result to a staging folder first (the
-partitions are about to be overwritten), and writes them back with dynamic
-partition overwrite.
+Parquet has no row-level MERGE.  Where stored rows never change (events
+keyed by id) an upsert appends the unseen rows to the days they belong to.
+Where they do (rollups), it reads only the partitions a batch touches,
+combines them with the batch, cuts the lineage by writing the result to a
+staging folder first (the partitions are about to be overwritten), and
+writes them back with dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -38,20 +39,26 @@ def touched_days(df: DataFrame) -> list:
 def merge_events_by_id(spark: SparkSession, store: str, raw_batch: DataFrame,
                        set_aside_path: str | None = None) -> None:
     """Insert each kept event id of the batch once into the partition of its
-    UTC day; ids already stored are left as they are, so repeated and late
-    deliveries land once and merging a batch again changes nothing.  Rows
-    with a null time are appended to ``set_aside_path``."""
-    kept = extract.kept_flat(raw_batch, event_id=True)
+    UTC day.  Copies of an event are identical, so a stored row never
+    changes: only the ids of the touched days are read (one column), and the
+    batch's unseen ids are appended to those days.  Repeated and late
+    deliveries land once, and merging a batch again adds nothing.  Rows with
+    a null time go to ``set_aside_path``, replacing an earlier run's rows of
+    the same archive files."""
+    kept = extract.kept_flat(raw_batch, event_id=True, extra=("archive_file",))
     if set_aside_path:
-        kept.filter(F.col("time").isNull()).write.mode("append").parquet(set_aside_path)
+        files.replace_partitions(kept.filter(F.col("time").isNull()), set_aside_path,
+                                 "archive_file")
     rows = kept.filter(F.col("time").isNotNull()).select(*STORE_COLS).dropDuplicates(["event_id"])
     days = touched_days(rows)
     if not days:
         return
-    current = _read_days(spark, store, days, rows)
-    new = rows.join(current.select("event_id"), "event_id", "left_anti")
-    merged = files.materialize(current.unionByName(new), f"{store}_staging/{uuid.uuid4().hex}")
-    files.replace_partitions(merged, store, "day")
+    try:
+        seen = spark.read.parquet(store).filter(F.col("day").isin(days)).select("event_id")
+    except Exception:
+        seen = spark.createDataFrame([], "event_id string")
+    new = rows.join(seen, "event_id", "left_anti")
+    new.write.mode("append").partitionBy("day").parquet(store)
 
 
 REPO = ("repo_id", "repo_name")
