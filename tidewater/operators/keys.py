@@ -27,7 +27,7 @@ def next_id(dim: DataFrame, id_col: str = "id", first: int = 1) -> int:
 
 def _bucket_of(df: DataFrame, col: str, buckets: int) -> DataFrame:
     dtype = df.schema[col].dataType
-    if buckets <= 1 or not isinstance(dtype, _NUMERIC):
+    if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(col, probs, 10_000)).first()[0] or []
@@ -54,6 +54,12 @@ def assign_keys(new: DataFrame, order: list[str], start: int, id_col: str = "id"
     if buckets is None:
         # Each row is compared with every boundary, so their number is capped.
         buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    numeric = isinstance(new.schema[order[0]].dataType, _NUMERIC)
+    if ordered and not numeric:
+        # Text-ordered keys (small dictionaries such as event types) are
+        # numbered in one ordered window.
+        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return new.withColumn(id_col, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
     if ordered:
         bucketed = _bucket_of(new, order[0], buckets)
     else:

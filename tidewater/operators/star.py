@@ -42,7 +42,9 @@ def batch_events(raw: DataFrame) -> DataFrame:
 
 def _fact_ids(facts: DataFrame, seq: int) -> DataFrame:
     """Unique fact ids: the load sequence in the high bits, then a
-    per-partition counter (partition index times 2**33 plus row)."""
+    per-partition counter (partition index times 2**33 plus row).  Unique
+    for up to 65,535 fact loads of up to 16,384 partitions each; loads run one
+    at a time."""
     return facts.withColumn("id", (F.lit(seq) * F.lit(1 << 47) + F.monotonically_increasing_id())
                             .cast("bigint"))
 

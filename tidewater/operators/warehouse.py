@@ -57,9 +57,10 @@ def actor_members(versions: DataFrame) -> DataFrame:
 
 
 def load_dictionary(dictionary: DataFrame, names: DataFrame, first_id: int = 1) -> DataFrame:
-    """Insert unseen type names into the (id, event) dictionary."""
+    """Insert unseen type names into the (id, event) dictionary.  New names
+    are numbered by hash bucket, so no single ordered window is needed."""
     cand = names.select(F.col(names.columns[0]).alias("event"))
-    return load_dimension(dictionary, cand, ("event",), first_id)
+    return load_dimension(dictionary, cand, ("event",), first_id, ordered=False)
 
 
 # ---------------------------------------------------------------- versions
