@@ -91,3 +91,23 @@ def test_dictionary_with_and_without_header(spark):
     a = sorted(r.name for r in files.read_dictionary(spark, f"{d}/with.csv", True).collect())
     b = sorted(r.name for r in files.read_dictionary(spark, f"{d}/without.csv", False).collect())
     assert a == b == ["ForkEvent", "IssuesEvent", "PullRequestEvent", "StarEvent"]
+
+
+def test_raw_file_stream_to_documents(spark):
+    from tidewater.sources.streams import raw_file_stream
+    from tidewater.streaming import jobs
+    root = tempfile.mkdtemp(prefix="rawstream-")
+    os.makedirs(f"{root}/in/2024-02-29")
+    # Made-up archive lines for the test, one of them cut off.
+    lines = ['{"id":"1","type":"ForkEvent","actor":{"id":1,"login":"a"},'
+             '"repo":{"id":5,"name":"o/r"},"created_at":"2024-02-29T10:00:00Z"}',
+             '{"id":"2","type":"PullRequestEvent","actor":{"id":2,"login":"b"},'
+             '"repo":{"id":5,"name":"o/r"},"payload":{"action":"closed"},'
+             '"created_at":"2024-02-29T10:00:01Z"}',
+             '{"id":"3","type":"IssuesEv']
+    with gzip.open(f"{root}/in/2024-02-29/2024-02-29-10.json.gz", "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    stream = raw_file_stream(spark, f"{root}/in/*/*.json.gz")
+    jobs.document_stream(stream, f"{root}/docs", f"{root}/ck").awaitTermination()
+    docs = files.read_json_documents(spark, f"{root}/docs").collect()
+    assert [(d.actor_id, d.type) for d in docs] == [("1", "ForkEvent")]
