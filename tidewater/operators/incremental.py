@@ -58,7 +58,7 @@ def merge_events_by_id(spark: SparkSession, store: str, raw_batch: DataFrame,
     except Exception:
         seen = spark.createDataFrame([], "event_id string")
     new = rows.join(seen, "event_id", "left_anti")
-    new.write.mode("append").partitionBy("day").parquet(store)
+    files.append_partitioned(new, store, "day")
 
 
 REPO = ("repo_id", "repo_name")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions.events import file_day
 from tidewater.operators import extract, warehouse
 from tidewater.operators.keys import assign_keys, next_id
+from tidewater.sources import files
 from tidewater.sources.paths import remove_own_folder
 from tidewater.sources.store import Warehouse
 
@@ -133,7 +134,7 @@ def load_staged_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame,
         raise ValueError("event types missing from the dictionary")
     seq = _next_fact_seq(wh, staged.select("load_date").distinct())
     facts = _fact_ids(keyed, seq).select(*FACTS.fieldNames())
-    facts.write.mode("append").partitionBy("day").parquet(wh.path("fact_events"))
+    files.append_partitioned(facts, wh.path("fact_events"), "day")
     for table in STAGING:
         remove_own_folder(wh.spark, wh.path(f"staging/{table}"))
 
@@ -201,7 +202,7 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     seq = _next_fact_seq(wh, events.select("load_date").distinct())
     facts = (_fact_ids(keyed, seq).withColumn("day", F.to_date("time"))
              .select(*FACTS.fieldNames()))
-    facts.write.mode("append").partitionBy("day").parquet(wh.path("fact_events"))
+    files.append_partitioned(facts, wh.path("fact_events"), "day")
     remove_own_folder(wh.spark, wh.path("staging/batch"))
 
 
@@ -252,4 +253,4 @@ def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame
     seq = _next_fact_seq(wh, events.select("load_date").distinct())
     facts = (_fact_ids(unseen, seq).withColumn("day", F.to_date("time"))
              .select(*FACTS.fieldNames()))
-    facts.write.mode("append").partitionBy("day").parquet(wh.path("fact_events"))
+    files.append_partitioned(facts, wh.path("fact_events"), "day")

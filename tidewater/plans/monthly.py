@@ -90,10 +90,8 @@ def run_monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, month: st
                                                         "fork_count"))
     # Within each day file, rows are ordered by PR total, busiest first.
     pr = "sum_pull_request" if zero_filled else "pull_request_sum"
-    files.replace_partitions(users.sortWithinPartitions(F.col(pr).desc()),
-                             f"{out}/user_daily", "day")
-    files.replace_partitions(repos.sortWithinPartitions(F.col(pr).desc()),
-                             f"{out}/repo_daily", "day")
+    files.replace_partitions(users, f"{out}/user_daily", "day", sort=[F.col(pr).desc()])
+    files.replace_partitions(repos, f"{out}/repo_daily", "day", sort=[F.col(pr).desc()])
     gaps = month_gaps(spark, raw, month).withColumn("month", F.lit(month))
     files.replace_partitions(gaps, f"{out}/gaps", "month")
 

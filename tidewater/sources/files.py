@@ -14,16 +14,32 @@ def write_once(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution cut each partition's rows into
+    tasks of the advisory size: a small day becomes one file, a large day
+    several, and no day ends up in one oversized task."""
+    return df.hint("rebalance", *cols)
+
+
 def append_partitioned(df: DataFrame, path: str, by: str = "day") -> None:
     """Append under ``by=`` folders; running twice stores the rows twice."""
-    df.write.mode("append").partitionBy(by).parquet(path)
+    by_partition(df, [by]).write.mode("append").partitionBy(by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str | list[str] = "day") -> None:
-    """Replace only the ``by=`` partitions present in ``df``; others stay."""
+def replace_partitions(df: DataFrame, path: str, by: str | list[str] = "day",
+                       sort: list | None = None) -> None:
+    """Replace only the ``by=`` partitions present in ``df``; others stay.
+    ``sort`` orders the rows within each written file."""
     cols = [by] if isinstance(by, str) else list(by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+    out = by_partition(df, cols)
+    if sort:
+        out = out.sortWithinPartitions(*cols, *sort)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols).parquet(path))
+
+
 
 
 def replace_table(df: DataFrame, path: str) -> None:
