@@ -184,3 +184,15 @@ def test_star_and_count_streams_resume(spark, small):
     assert rows(star.staged_star(wh)) == rows(streams.incremental_star_load(spark, small))
     assert rows(spark.read.parquet(f"{out}/hourly")) == rows(streams.stream_hourly_type_counts(spark, small))
     assert rows(spark.read.parquet(f"{out}/users")) == rows(streams.stream_active_users_daily(spark, small))
+
+
+def test_repo_daily_buckets_do_not_change_results(spark, small):
+    raw = activity_events(spark, small)
+    outs = []
+    for buckets in (1, 5):
+        out = tempfile.mkdtemp(prefix=f"rollup{buckets}-")
+        for prefix in ("2024-02", "2024-03"):
+            incremental.update_repo_daily(spark, out, raw.filter(F.col("archive_file").startswith(prefix)),
+                                          buckets=buckets)
+        outs.append(rows(spark.read.parquet(f"{out}/rollup").select(*incremental.ROLLUP_COLS)))
+    assert outs[0] == outs[1]

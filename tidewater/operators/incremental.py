@@ -67,7 +67,7 @@ ROLLUP_COLS = ["day", "repo_id", "repo_name", "PullRequestEvent_sum", "IssuesEve
 
 
 def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
-                      source: str = "archive_day", buckets: int = 8) -> None:
+                      source: str = "archive_day", buckets: int = 1) -> None:
     """Fold a batch of archive days (or streamed files) into the daily
     per-repo rollup at ``root/rollup``.
 
@@ -79,6 +79,11 @@ def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
     reprocessing a day or a file is harmless), and their rollup rows are
     recomputed.  Distinct forking users cannot be added up across batches;
     the per-user fork counts kept in the store make them exact.
+
+    ``buckets`` is fixed for the life of a store.  One bucket (a partition
+    per day) suits small daily volumes, where every extra folder costs more
+    than it saves; at terabytes a day, a few hundred buckets keep each
+    batch's reads to the repositories it touches.
     """
     kept = extract.kept_flat(raw_batch, extra=("archive_file",))
     if source == "archive_day":

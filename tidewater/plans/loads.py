@@ -81,11 +81,11 @@ def merge_late_events(spark: SparkSession, base_dir: str, days_per_batch: int =
 
 
 def incremental_repo_daily(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, buckets: int = 1) -> DataFrame:
     """The daily per-repo rollup kept current batch by batch."""
     out = out_dir or new_run_dir(spark, "incremental_repo_daily")
     for batch in archive_day_batches(activity_events(spark, base_dir), days_per_batch):
-        incremental.update_repo_daily(spark, out, batch)
+        incremental.update_repo_daily(spark, out, batch, buckets=buckets)
     return spark.read.parquet(f"{out}/rollup").select(*incremental.ROLLUP_COLS)
 
 
