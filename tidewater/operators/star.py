@@ -161,7 +161,7 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     key is stored already are skipped, so it adds no facts either.
     """
     events = materialize_batch(wh, raw)
-    loaded = {r[0] for r in wh.loaded_dates("actors").collect()}
+    loaded = wh.loaded_date_set("actors")
     # One small collect: the batch's (load date, event day) pairs.
     pairs = events.select("load_date", "day").distinct().collect()
     batch_dates = {r[0] for r in pairs}

@@ -74,17 +74,21 @@ class Warehouse:
                     .select("load_date").distinct())
 
     def _versions(self) -> list:
-        """(table, load_seq) pairs of the log; one row per load, kept in memory
-        until the log changes."""
+        """(table, load_seq, load_date) rows of the log: a few per load, kept
+        in memory until the log changes."""
         if self._log_rows is None:
-            self._log_rows = [tuple(r) for r in self._log().select("table_name", "load_seq")
-                              .distinct().collect()]
+            self._log_rows = [tuple(r) for r in self._log().select("table_name", "load_seq",
+                                                                   "load_date").collect()]
         return self._log_rows
 
     def current_version(self, table: str) -> int | None:
-        seqs = [seq for name, seq in self._versions() if name == table]
+        seqs = [seq for name, seq, _ in self._versions() if name == table]
         return max(seqs) if seqs else None
 
+    def loaded_date_set(self, table: str) -> set:
+        """Load dates already applied to ``table``, from the cached log."""
+        return {d for name, _, d in self._versions() if name == table and d is not None}
+
     def record(self, table: str, seq: int, dates: DataFrame) -> None:
         rows = dates.select(F.lit(seq).cast("bigint").alias("load_seq"),
                             F.lit(table).alias("table_name"),
