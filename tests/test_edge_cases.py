@@ -163,3 +163,13 @@ def test_stage_from_csv_replaces(spark):
                             header=True).count() == 2
     assert stage_from_files(wh, "events_dict_staging", f"{d}/a.csv", "csv", "event string",
                             header=True).count() == 2
+
+
+def test_hot_keys_are_bounded(spark):
+    from tidewater.operators.skew import hot_keys
+    # A third of the rows on one key, the rest spread thinly.
+    df = spark.createDataFrame([(0 if i % 3 == 0 else i, ) for i in range(6000)], "k long")
+    hot = [r.k for r in hot_keys(df, ["k"], share=0.01).collect()]
+    assert hot == [0]
+    spread = spark.createDataFrame([(i % 50,) for i in range(5000)], "k long")
+    assert hot_keys(spread, ["k"], share=0.01).count() <= 101
