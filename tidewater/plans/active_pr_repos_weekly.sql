@@ -1,4 +1,4 @@
--- active_pr_repos_weekly
+-- active_pr_repos_weekly: distinct loadable repo members with an opened PR per Monday week
 WITH kept AS (
     SELECT id AS event_id, type, created_at,
            CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$')

@@ -1,4 +1,4 @@
--- append_day_extract
+-- append_day_extract: one archive day's kept rows twice, by UTC event day
 WITH kept AS (
     SELECT id AS event_id, type, created_at, CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$') THEN try_strptime(substr(created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS time,
            actor.id AS actor_id, actor.login AS actor_login, actor.display_login AS display_login,

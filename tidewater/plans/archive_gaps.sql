@@ -1,4 +1,4 @@
--- archive_gaps
+-- archive_gaps: expected hourly files without a successful fetch
 WITH days AS (
     SELECT CAST(unnest(generate_series(DATE '2024-02-05', DATE '2024-03-24', INTERVAL 1 DAY)) AS DATE) AS day
 ),

@@ -1,4 +1,4 @@
--- archive_manifest
+-- archive_manifest: hourly files needed by each valid load request
 WITH v AS (
     SELECT request_id, period,
            COALESCE(regexp_full_match(period, '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')

@@ -1,4 +1,4 @@
--- base_counts
+-- base_counts: zero-filled per-type counts per day, user and repo, with a fork flag
 WITH kept AS (
     SELECT id AS event_id, type, created_at,
            CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$')

@@ -1,4 +1,4 @@
--- base_pivot
+-- base_pivot: per-type counts of events with an actor id per day, user and repo; null when none
 WITH kept AS (
     SELECT id AS event_id, type, created_at,
            CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$')

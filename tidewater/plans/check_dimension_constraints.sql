@@ -1,4 +1,4 @@
--- check_dimension_constraints
+-- check_dimension_constraints: violations per table and rule of the stored dimensions
 WITH a AS (SELECT * FROM actor_dim_prior), r AS (SELECT * FROM repo_dim_prior),
 overlapping AS (
     SELECT DISTINCT x.actor_id, x.actor_login

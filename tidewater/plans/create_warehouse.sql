@@ -1,4 +1,4 @@
--- create_warehouse
+-- create_warehouse: columns of the warehouse tables with types and nullability
 SELECT * FROM (VALUES
        ('actors', 'id', 'BIGINT', false),
        ('actors', 'actor_id', 'BIGINT', false),

@@ -1,4 +1,4 @@
--- daily_quality_report
+-- daily_quality_report: volume, repeats, nulls, bad times and late rows per archive day
 WITH d AS (
     SELECT id, actor, payload, CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$') THEN try_strptime(substr(created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS time, CAST(regexp_extract(archive_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) + to_hours(CAST(regexp_extract(archive_file, '-([0-9]{1,2})\.json\.gz$', 1) AS INTEGER)) AS file_hour,
            CAST(regexp_extract(archive_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS day

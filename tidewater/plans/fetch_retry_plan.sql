@@ -1,4 +1,4 @@
--- fetch_retry_plan
+-- fetch_retry_plan: attempted hourly files without a successful fetch
 SELECT path, CAST(count(*) AS BIGINT) AS attempts, max(fetched_at) AS last_attempt,
        arg_max(http_status, fetched_at) AS last_status
 FROM fetch_log

@@ -1,4 +1,4 @@
--- incremental_star_load
+-- incremental_star_load: one fact per user, repo and second from decodable archive lines
 WITH ok AS (
     SELECT file, line_no, line FROM archive_lines
     WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END

@@ -1,4 +1,4 @@
--- parse_archive_lines
+-- parse_archive_lines: decodable raw lines as flat events
 SELECT file, line_no,
        json_extract_string(line, '$.id') AS id,
        json_extract_string(line, '$.type') AS type,

@@ -1,4 +1,4 @@
--- repo_renames
+-- repo_renames: each repository rename with the time the new name appeared
 WITH ev AS (
     SELECT repo.id AS repo_id, repo.name AS repo_name, CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00)$') THEN try_strptime(substr(created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS time
     FROM activity_events

@@ -1,4 +1,4 @@
--- validate_periods
+-- validate_periods: whether each requested period is well formed and a real date
 WITH v AS (
     SELECT request_id, period,
            COALESCE(regexp_full_match(period, '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')
