@@ -86,3 +86,12 @@ def test_kept_flag_matches_python(spark, pairs):
     want = [(t == "ForkEvent" or (t in ("PullRequestEvent", "IssuesEvent") and a == "opened"),) * 2
             for t, a in pairs]
     assert got == want
+
+
+def test_future_periods_can_be_refused(spark):
+    df = spark.createDataFrame([("2024-03",), ("2024-04",), ("2024-03-25",), ("2024-03-26",)],
+                               "period string")
+    loose = [r[0] for r in df.select(period_is_valid("period", TODAY)).collect()]
+    strict = [r[0] for r in df.select(period_is_valid("period", TODAY, reject_future=True)).collect()]
+    assert loose == [True, True, True, True]
+    assert strict == [True, False, True, False]

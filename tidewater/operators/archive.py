@@ -20,11 +20,11 @@ def hourly_path(day: Column, hour: Column) -> Column:
     return F.format_string("%s/%s-%d.json.gz", d, d, hour)
 
 
-def validate_periods(requests: DataFrame, today: dt.date) -> DataFrame:
+def validate_periods(requests: DataFrame, today: dt.date, reject_future: bool = False) -> DataFrame:
     """Each request with its period, whether it is valid and its kind."""
     return requests.select("request_id", "period",
-                           period_is_valid("period", today).alias("is_valid"),
-                           period_kind("period", today).alias("kind"))
+                           period_is_valid("period", today, reject_future).alias("is_valid"),
+                           period_kind("period", today, reject_future).alias("kind"))
 
 
 def expand_days(first: Column, last: Column) -> Column:
@@ -37,10 +37,10 @@ def expand_hours(days: DataFrame) -> DataFrame:
                 .withColumn("path", hourly_path(F.col("day"), F.col("hour"))))
 
 
-def archive_manifest(requests: DataFrame, today: dt.date) -> DataFrame:
+def archive_manifest(requests: DataFrame, today: dt.date, reject_future: bool = False) -> DataFrame:
     """The hourly files each valid request needs: one row per request, day
     and hour.  A month expands to every day of that calendar month."""
-    valid = requests.filter(period_is_valid("period", today))
+    valid = requests.filter(period_is_valid("period", today, reject_future))
     days = valid.select("request_id",
                         expand_days(period_first_day("period"), period_last_day("period"))
                         .alias("day"))
