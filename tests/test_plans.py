@@ -51,3 +51,18 @@ def test_month_reads_prune_day_partitions(spark, sf001):
     df = monthly._read(spark, f"{out}/repo_daily", "2024-02", ["day", "repo_id"])
     text = plan(df)
     assert "PartitionFilters: [isnotnull(day" in text
+
+
+def test_windows_are_partitioned(spark, sf001):
+    from tidewater.plans import history, dimensions
+    for df in (reports.top_repos_weekly(spark, sf001), reports.top_logins_per_month(spark, sf001),
+               history.display_login_changes(spark, sf001), history.login_history(spark, sf001),
+               dimensions.check_dimension_constraints(spark, sf001)):
+        text = plan(df)
+        assert "], [], [" not in text
+
+
+def test_lookups_salt_hot_keys(spark, sf001):
+    from tidewater.plans import dimensions
+    text = plan(dimensions.resolve_repo_keys(spark, sf001))
+    assert "_salt" in text
