@@ -17,9 +17,10 @@ RAW_WITH_FILE = T.StructType([
     T.StructField("archive_file", T.StringType()),
 ])
 
-# Twelve events: leap day, same-second pair, closed PR, repeated fork with an
-# exact duplicate, a push, a new month with a display-login change and a
-# repository rename, a Sunday login rename, a Monday tie, a null action.
+# Twelve events made up for the tests: leap day, same-second pair, closed PR,
+# a repeated fork with an exact duplicate, a push, a new month with a
+# display-login change and a repository rename, a Sunday login rename, a
+# Monday tie, a null action.
 EDGE_ROWS = [
     ("1", "2024-02-29T10:00:00Z", "PullRequestEvent", "opened", 1, "ann", "Ann", 10, "o/a"),
     ("2", "2024-02-29T10:00:00Z", "IssuesEvent", "opened", 1, "ann", "Ann", 10, "o/a"),
