@@ -189,10 +189,15 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
     candidates = warehouse.dedup_candidates(extract.loadable(events), batch_col="load_date")
     stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
                 .select("actor_key", "repo_key", "time"))
-    stored_natural = (stored.join(actors.select(F.col("id").alias("actor_key"),
-                                                *warehouse.ACTOR_MEMBER), "actor_key")
-                            .join(repos.select(F.col("id").alias("repo_key"),
-                                               *warehouse.REPO_MEMBER), "repo_key")
+    # Only the batch's members matter: the dimensions are cut down to them
+    # before the stored facts of the touched days are joined.
+    batch_actors = (actors.join(candidates.select(*warehouse.ACTOR_MEMBER).distinct(),
+                                list(warehouse.ACTOR_MEMBER), "left_semi")
+                          .select(F.col("id").alias("actor_key"), *warehouse.ACTOR_MEMBER))
+    batch_repos = (repos.join(candidates.select(*warehouse.REPO_MEMBER).distinct(),
+                              list(warehouse.REPO_MEMBER), "left_semi")
+                        .select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER))
+    stored_natural = (stored.join(batch_actors, "actor_key").join(batch_repos, "repo_key")
                             .select(*warehouse.FACT_NATURAL))
     unseen = candidates.join(stored_natural, list(warehouse.FACT_NATURAL), "left_anti")
     keyed = warehouse.resolve_versioned_actor_keys(unseen, actors, as_of="load_date")
