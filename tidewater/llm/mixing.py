@@ -125,7 +125,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """How many copies of every document (doc_id, text, source) the mix takes.
 
     ``targets`` has source, source_size, documents and target, as from
-    ``source_targets``, which is the default.  Returns doc_id, size,
+    ``source_targets``, which is the default.  Returns doc_id, source, size,
     source_size, target, copies and taken (copies times size).  Documents
     without words get no copies.  Null is a source of its own; repeated
     rows are counted and rounded one by one.  Reruns give the same copies.
@@ -150,3 +150,18 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document."""
     return (mix_sources(corpus_table(spark, base_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken", "copies"))
+
+
+def documents_of_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, all columns kept.
+
+    Rows that agree in doc_id, source and size get the same number of copies.
+    """
+    keys = ["doc_id", "source", "size"]
+    copies = (mix_sources(docs).filter("copies > 0")
+              .groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("copies").alias("_copies")))
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc_id"])
+                      & docs["source"].eqNullSafe(copies["_source"]) & (size == copies["_size"]))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+                .select(*docs.columns))

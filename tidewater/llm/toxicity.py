@@ -282,6 +282,12 @@ def score_documents(docs: DataFrame, field: Field, threshold: float = THRESHOLD)
                         "v.spans"))
 
 
+def without_toxic(docs: DataFrame, field: Field, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more, all columns kept."""
+    return (docs.withColumn("_verdict", toxicity(field, F.col("text")))
+                .filter(F.col("_verdict.score") < threshold).select(*docs.columns))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs = corpus_table(spark, base_dir, "documents")
