@@ -117,15 +117,17 @@ def test_month_rerun_keeps_other_months(spark, small):
     assert gaps.filter(F.col("day") == F.lit("2024-03-10").cast("date")).count() == 24
 
 
-def _split_lines(spark, base, parts: int) -> list[str]:
-    """Archive lines written as ``parts`` Parquet files in arrival order."""
+def _split_lines(spark, base, parts: int, within_hours: bool = False) -> list[str]:
+    """Archive lines written as ``parts`` Parquet files, whole hours in each or
+    the lines of every hour spread over all."""
     lines = archive_lines(spark, base)
     files = sorted(r[0] for r in lines.select("file").distinct().collect())
     out = []
     for i in range(parts):
         chunk = files[i::parts]
         d = tempfile.mkdtemp(prefix=f"lines{i}-")
-        lines.filter(F.col("file").isin(chunk)).coalesce(1).write.mode("overwrite").parquet(d)
+        own = F.col("line_no") % parts == i if within_hours else F.col("file").isin(chunk)
+        lines.filter(own).coalesce(1).write.mode("overwrite").parquet(d)
         out.append(d)
     return out
 
@@ -135,7 +137,7 @@ def test_streams_resume_after_stop(spark, small):
     from tidewater.streaming import jobs
     import glob
     import shutil
-    parts = _split_lines(spark, small, 3)
+    parts = _split_lines(spark, small, 3, within_hours=True)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="stream-out-")
     ck_docs, ck_dedup, ck_roll = (f"{out}/ck_docs", f"{out}/ck_dedup", f"{out}/ck_roll")

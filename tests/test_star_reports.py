@@ -50,11 +50,12 @@ def test_monthly_and_top_k_from_star(spark, loaded):
         rows(reports.top_repos_weekly(events))
 
 
-def test_sql_over_view_matches_dataframe_rollup(spark):
+def test_sql_over_a_view_of_the_rollup(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     kept = extract.kept_flat(activity_events(spark, base)).filter(F.col("actor_id").isNotNull())
-    via_sql = rollups.user_daily_sql(rollups.base_pivot(kept))
-    assert rows(via_sql) == rows(rollups.user_daily(kept))
+    daily = rollups.user_daily(kept)
+    got = rollups.sql_over(daily, "user_days", "SELECT count(DISTINCT actor_id) AS n FROM user_days")
+    assert got.first().n == daily.select("actor_id").distinct().count()
 
 
 def test_scan_raw_month_reads_gzip_days(spark):

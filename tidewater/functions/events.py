@@ -75,6 +75,12 @@ def is_loadable(*cols: str) -> Column:
 _FILE = r"(\d{4}-\d{2}-\d{2})/\d{4}-\d{2}-\d{2}-(\d{1,2})\.json\.gz$"
 
 
+def archive_path(uri: Column) -> Column:
+    """``YYYY-MM-DD/<file>`` of an hourly file's full URI; other URIs stay as they are."""
+    return F.coalesce(F.nullif(F.regexp_extract(uri, r"(\d{4}-\d{2}-\d{2}/[^/]+)$", 1), F.lit("")),
+                      uri)
+
+
 def file_day(archive_file: str | Column = "archive_file") -> Column:
     """UTC day named by an hourly archive path ``YYYY-MM-DD/YYYY-MM-DD-H.json.gz``."""
     return F.try_to_date(F.regexp_extract(_col(archive_file), r"^(\d{4}-\d{2}-\d{2})/", 1),

@@ -14,21 +14,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import extract
 from tidewater.schemas import FORK, ISSUES, PULL_REQUEST
 from tidewater.sources import files
+from tidewater.sources.paths import path_exists
 
 STORE_COLS = ["event_id", "day", "time", "type", "actor_id", "actor_login", "repo_id",
               "repo_name"]
 
 
-def _read_days(spark: SparkSession, path: str, days: list, schema_from: DataFrame) -> DataFrame:
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema_from.schema)
-    return stored.filter(F.col("day").isin(days)).select(*schema_from.columns)
+def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The stored rows, or none before the first batch."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def touched_days(df: DataFrame) -> list:
@@ -53,10 +54,8 @@ def merge_events_by_id(spark: SparkSession, store: str, raw_batch: DataFrame,
     days = touched_days(rows)
     if not days:
         return
-    try:
-        seen = spark.read.parquet(store).filter(F.col("day").isin(days)).select("event_id")
-    except Exception:
-        seen = spark.createDataFrame([], "event_id string")
+    seen = (_stored(spark, store, "event_id string, day date")
+            .filter(F.col("day").isin(days)).select("event_id"))
     new = rows.join(seen, "event_id", "left_anti")
     files.append_partitioned(new, store, "day")
 
@@ -67,16 +66,16 @@ ROLLUP_COLS = ["day", "repo_id", "repo_name", "PullRequestEvent_sum", "IssuesEve
 
 
 def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
-                      source: str = "archive_day", buckets: int = 1) -> None:
+                      batch: str | None = None, buckets: int = 1) -> None:
     """Fold a batch of archive days (or streamed files) into the daily
     per-repo rollup at ``root/rollup``.
 
     The batch is reduced to counts per (day, repo, user, source), where the
-    source is the archive day for daily batches or the file for streamed
-    files, and stored under (day, repo bucket) partitions.  Only the
+    source is the archive day, or ``batch`` where the caller names its batches
+    (as a stream does: one hour may arrive in several of them), and stored under (day, repo bucket) partitions.  Only the
     partitions the batch touches are read: their stored counts from other
     sources are kept, those from the batch's sources are replaced (so
-    reprocessing a day or a file is harmless), and their rollup rows are
+    reprocessing a day or a batch is harmless), and their rollup rows are
     recomputed.  Distinct forking users cannot be added up across batches;
     the per-user fork counts kept in the store make them exact.
 
@@ -86,10 +85,8 @@ def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
     batch's reads to the repositories it touches.
     """
     kept = extract.kept_flat(raw_batch, extra=("archive_file",))
-    if source == "archive_day":
-        kept = kept.withColumn("source", F.substring("archive_file", 1, 10))
-    else:
-        kept = kept.withColumn("source", F.col("archive_file"))
+    kept = kept.withColumn("source", F.substring("archive_file", 1, 10) if batch is None
+                           else F.lit(batch))
     bucket = F.pmod(F.xxhash64("repo_id", "repo_name"), F.lit(buckets)).cast("int")
     counts = (kept.withColumn("bucket", bucket)
                   .groupBy("day", "bucket", "source", "actor_id", "actor_login", *REPO)
@@ -105,12 +102,8 @@ def update_repo_daily(spark: SparkSession, root: str, raw_batch: DataFrame,
     if any(r[0] is None for r in touched):
         in_days = in_days | F.col("day").isNull()
     in_parts = in_days & F.col("bucket").isin(sorted({r[1] for r in touched}))
-    try:
-        stored = spark.read.parquet(f"{root}/counts").filter(in_parts).select(*counts.columns)
-    except Exception:
-        stored = spark.createDataFrame([], counts.schema)
-    # A batch names a bounded number of files or days: a small broadcast.
-    sources = F.broadcast(counts.select("source").distinct())
+    stored = _stored(spark, f"{root}/counts", counts.schema).filter(in_parts)
+    sources = counts.select("source").distinct()
     merged = files.materialize(
         stored.join(sources, "source", "left_anti").unionByName(counts),
         f"{root}/_staging/{uuid.uuid4().hex}/counts")

@@ -91,21 +91,7 @@ def order_by_activity(rollup: DataFrame, pr_col: str) -> DataFrame:
     return rollup.orderBy(F.col("day").asc(), F.col(pr_col).desc_nulls_last())
 
 
-ROLLUP_SQL = {
-    # Daily rollups over a registered base-aggregate view, as SQL text.
-    "user_daily": """
-        SELECT day, actor_id, actor_login,
-               nvl(sum(PullRequestEvent), 0) AS PullRequestEvent_sum,
-               nvl(sum(IssuesEvent), 0) AS IssuesEvent_sum
-        FROM {view}
-        WHERE PullRequestEvent IS NOT NULL OR IssuesEvent IS NOT NULL
-        GROUP BY day, actor_id, actor_login""",
-}
-
-
-def user_daily_sql(base_pivot_df: DataFrame, view: str = "base_aggregate") -> DataFrame:
-    """``user_daily`` written in Spark SQL over the pivoted base aggregate
-    registered as a temporary view.  Counts come from the pivot, so events
-    without an actor id are not counted here."""
-    base_pivot_df.createOrReplaceTempView(view)
-    return base_pivot_df.sparkSession.sql(ROLLUP_SQL["user_daily"].format(view=view))
+def sql_over(df: DataFrame, view: str, statement: str) -> DataFrame:
+    """The result of the caller's SQL over ``df``, registered as ``view``."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(statement)

@@ -12,6 +12,8 @@ remains on as a second line of defence.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,7 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = 0.01) -> DataFrame:
     """Key values holding at least ``share`` of the rows (at most 1/share)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = int(1 / share) + 1
-    return (counts.filter(F.col("_n") >= F.lit(max(1, int(total * share))))
-                  .orderBy(F.col("_n").desc()).limit(limit).select(*keys))
+    return counts.filter(F.col("_n") >= F.lit(max(1, math.ceil(total * share)))).select(*keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left",

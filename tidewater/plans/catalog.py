@@ -13,13 +13,16 @@ from tidewater.sources.tables import actor_dim_prior, repo_dim_prior
 
 def create_warehouse(spark: SparkSession, base_dir: str, reset: bool = False,
                      database: str | None = None, location: str | None = None) -> DataFrame:
-    """Create the warehouse whose actors and repos tables already hold the
-    folder's stored dimension rows, then run the creation again (dropping
-    everything first when ``reset``).  Returns the catalog's column listing."""
+    """Create the warehouse, or with ``reset`` drop and recreate it.
+
+    The actors and repos tables start with the folder's stored dimension rows;
+    tables that already exist keep what they hold.  Returns the catalog's
+    column listing."""
     db = database or f"warehouse_{uuid.uuid4().hex[:8]}"
     loc = location or new_run_dir(spark, "warehouse")
-    catalog.create_warehouse(spark, db, loc)
-    catalog.insert_rows(spark, db, "actors", actor_dim_prior(spark, base_dir))
-    catalog.insert_rows(spark, db, "repos", repo_dim_prior(spark, base_dir))
+    seeds = {"actors": actor_dim_prior(spark, base_dir), "repos": repo_dim_prior(spark, base_dir)}
+    new = [t for t in seeds if reset or not spark.catalog.tableExists(f"{db}.{t}")]
     catalog.create_warehouse(spark, db, loc, reset=reset)
+    for table in new:
+        catalog.insert_rows(spark, db, table, seeds[table])
     return catalog.describe_warehouse(spark, db)

@@ -3,6 +3,8 @@ and read back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +95,11 @@ def append_to_collection(spark: SparkSession, export_dir: str, collection: str,
 
 
 def document_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The document collection after loading every archive day once."""
+    """The document collection after every archive day was loaded (again).
+
+    Each load appends its own export only."""
     out = out_dir or new_run_dir(spark, "document_load")
-    export_documents(activity_events(spark, base_dir), f"{out}/export")
-    append_to_collection(spark, f"{out}/export", f"{out}/collection")
+    export = f"{out}/export/{uuid.uuid4().hex}"
+    export_documents(activity_events(spark, base_dir), export)
+    append_to_collection(spark, export, f"{out}/collection")
     return files.read_json_documents(spark, f"{out}/collection")

@@ -9,6 +9,7 @@ work is network and file I/O, not data processing.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -29,26 +30,31 @@ def _fetch_partition(base_url: str, dest: str, retries: int, timeout: float):
             out = []
             for path in batch["path"]:
                 for attempt in range(1, retries + 1):
-                    status, size, error = 0, None, None
+                    status, size, error = None, None, None
                     try:
                         target = f"{root.rstrip('/')}/{path}"
                         filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                         with urllib.request.urlopen(f"{base_url.rstrip('/')}/{path}",
                                                     timeout=timeout) as resp, \
-                                filesystem.open_output_stream(target) as f:
+                                filesystem.open_output_stream(f"{target}.part") as f:
                             status = getattr(resp, "status", None) or 200
                             size = 0
                             # Copied in chunks: an hourly file never sits in memory whole.
                             while chunk := resp.read(1 << 20):
                                 f.write(chunk)
                                 size += len(chunk)
+                            wanted = resp.headers.get("Content-Length")
+                        if wanted is not None and int(wanted) != size:
+                            raise OSError(f"{size} of {wanted} bytes arrived")
+                        filesystem.move(f"{target}.part", target)
                     except urllib.error.HTTPError as exc:
                         status, error = exc.code, str(exc)
-                    except (urllib.error.URLError, OSError) as exc:
-                        status, error = 404, str(exc)
+                    except (OSError, http.client.HTTPException) as exc:
+                        # No answer or a broken one: recorded without a status, and tried again.
+                        status, size, error = None, None, str(exc)
                     out.append((path, status, size, dt.datetime.now(dt.timezone.utc)
                                 .replace(tzinfo=None), attempt, error))
-                    if status == 200 or 400 <= status < 500:
+                    if status is not None and status < 500:
                         break
                     time.sleep(min(2 ** attempt, 30))
             yield pd.DataFrame(out, columns=["path", "http_status", "bytes", "fetched_at",
@@ -59,8 +65,9 @@ def _fetch_partition(base_url: str, dest: str, retries: int, timeout: float):
 def fetch_files(manifest: DataFrame, base_url: str, dest: str, tasks: int | None = None,
                 retries: int = 3, timeout: float = 60.0) -> DataFrame:
     """Download ``base_url/<path>`` for each distinct ``path`` of the manifest
-    into ``dest/<path>``; one row per attempt.  Server errors are retried,
-    missing files are not."""
+    into ``dest/<path>``; one row per attempt.  Server and network errors are
+    retried (the latter have no status), missing files are not.  A file gets
+    its name when it is complete."""
     paths = manifest.select("path").distinct()
     n = tasks or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = paths.repartition(n, F.col("path"))

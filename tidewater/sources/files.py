@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.functions.events import archive_path
 from tidewater.schemas import DOCUMENT, RAW_EVENT
 from tidewater.session import use_utc
 
@@ -40,17 +41,6 @@ def replace_partitions(df: DataFrame, path: str, by: str | list[str] = "day",
         .partitionBy(*cols).parquet(path))
 
 
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` (never a path ``df`` reads from)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a cut in the lineage, so
     the result no longer depends on files that are about to be replaced.
@@ -59,23 +49,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON lines; null fields are left out of each object."""
-    df.write.mode(mode).json(path)
-
-
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Flat documents written by ``write_json_lines`` (fields read as text)."""
+    """Flat documents stored as JSON lines (fields read as text)."""
     return spark.read.schema(DOCUMENT).json(path)
 
 
 def scan_hourly_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Hourly gzip JSON-lines archive files read with the fixed event schema;
     no inference pass, and days without ``payload`` still resolve.  The
-    source file is kept as ``archive_file``."""
+    source file is kept as ``archive_file``, by day folder and name."""
     use_utc(spark)
     df = spark.read.schema(RAW_EVENT).json(paths)
-    return df.withColumn("archive_file", df["_metadata.file_path"])
+    return df.withColumn("archive_file", archive_path(df["_metadata.file_path"]))
 
 
 def day_folder(root: str, day: str) -> str:

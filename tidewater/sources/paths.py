@@ -1,4 +1,4 @@
-"""Removal of folders a job created itself during the same run."""
+"""Folders: whether they exist, and removal of those a job made in the same run."""
 
 from __future__ import annotations
 
@@ -15,3 +15,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(conf).delete(p, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists.  A store that can't be reached raises an error,
+    so it is never mistaken for an empty one."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))

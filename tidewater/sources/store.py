@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import use_utc
+from tidewater.sources.paths import path_exists
 
 LOG = "_loads"
 LOG_SCHEMA = T.StructType([
@@ -36,11 +37,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read ``table``; with ``schema`` an empty or partitioned table with
@@ -66,7 +63,7 @@ class Warehouse:
     def _log(self) -> DataFrame:
         if not self.exists(LOG):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.read(LOG)
+        return self.read(LOG, LOG_SCHEMA)
 
     def loaded_dates(self, table: str) -> DataFrame:
         """Load dates already applied to ``table``."""
