@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pd.Series([run_hashes(t, cache).tobytes() for t in texts_])
 
     # A text meets each block once: in its own block's turn or the other's.
-    paired = (docs.join(members, F.col("doc_id") == F.col("id"))
+    paired = (docs.join(members.hint("merge"), F.col("doc_id") == F.col("id"))
                   .dropDuplicates(["doc_id"])
                   .select("doc_id", "root", "blocks", "block", runs(text_or_empty()).alias("runs"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"),
