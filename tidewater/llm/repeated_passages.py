@@ -26,7 +26,9 @@ from tidewater.llm.tables import corpus_table, stored, text_or_empty
 
 LENGTH = 100
 RUN = 20
-STRETCHES = "array<struct<key:bigint,start:int,stop:int>>"
+# Stretches resolved by one task.
+PER_TASK = 4_000
+STRETCHES = "array<struct<key:bigint,start:int,stop:int,again:boolean>>"
 RESULT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
@@ -56,15 +58,17 @@ def window_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return runs[at].astype(np.int64), at
 
 
-def stretches(text: bytes) -> list[tuple[int, int, int]]:
-    """(key, first window, end of the last window) for each shared anchor."""
+def stretches(text: bytes) -> list[tuple[int, int, int, bool]]:
+    """(key, first window, end of the last window, whether the text has the key
+    again) for each shared anchor."""
     if len(text) < LENGTH:
         return []
     keys, anchors = window_anchors(text)
     cuts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     ends = np.r_[cuts[1:], len(keys)]
-    return [(key, start, end + LENGTH - 1)
-            for key, start, end in zip(keys[cuts].tolist(), cuts.tolist(), ends.tolist())]
+    _, which, counts = np.unique(keys[cuts], return_inverse=True, return_counts=True)
+    return list(zip(keys[cuts].tolist(), cuts.tolist(), (ends + LENGTH - 1).tolist(),
+                    (counts[which] > 1).tolist()))
 
 
 def repeats(texts: list[bytes]) -> list[np.ndarray]:
@@ -75,9 +79,9 @@ def repeats(texts: list[bytes]) -> list[np.ndarray]:
     of that length stands right after an equal one.
     """
     suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(
-        np.frombuffer(t, dtype=np.uint8), LENGTH) for t in texts]).view(f"S{LENGTH}").ravel()
-    # Fixed-width text drops zero bytes at its end, so compare numbers instead.
-    words = suffixes.view(np.uint8).reshape(-1, LENGTH // 4, 4).view(">u4")[:, :, 0]
+        np.frombuffer(t, dtype=np.uint8), LENGTH) for t in texts])
+    # Big-endian numbers of eight bytes sort like the bytes themselves.
+    words = np.pad(suffixes, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
     order = np.lexsort(words.T[::-1])
     again = np.zeros(len(order), dtype=bool)
     again[order[1:]] = (words[order[1:]] == words[order[:-1]]).all(axis=1)
@@ -85,19 +89,23 @@ def repeats(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans to remove from the first occurrences of stretches, key by key."""
+    """Spans to remove from the first occurrences of stretches.
+
+    Equal windows have equal keys, so a stretch alone with its key has none.
+    """
+    rows = rows[rows["key"].duplicated(keep=False)].sort_values(["doc_id", "text_key", "start"])
     found = []
-    for _, group in rows.groupby("key", sort=False):
-        group = group.sort_values(["doc_id", "text_key", "start"])
-        for row, again in zip(group.itertuples(index=False), repeats(group["piece"].tolist())):
-            edges = np.flatnonzero(np.diff(np.r_[False, again, False].astype(np.int8)))
-            found += [(row.doc_id, row.text_key, row.start + a, row.start + b + LENGTH - 1)
-                      for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+    if len(rows):
+        for row, again in zip(rows.itertuples(index=False), repeats(rows["piece"].tolist())):
+            if again.any():
+                edges = np.flatnonzero(np.diff(np.r_[False, again, False].astype(np.int8)))
+                found += [(row.doc_id, row.text_key, row.start + a, row.start + b + LENGTH - 1)
+                          for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
     return pd.DataFrame(found, columns=["doc_id", "text_key", "start", "stop"])
 
 
 def _stretches(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"key": k, "start": a, "stop": b} for k, a, b in stretches(t.encode())]
+    return pd.Series([[{"key": k, "start": a, "stop": b, "again": c} for k, a, b, c in stretches(t.encode())]
                       for t in texts])
 
 
@@ -138,9 +146,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  .withColumn("text_key", F.xxhash64("text")))
     keyed = stored(texts.select(*ids, F.explode(find("text")).alias("s"))
                         .select(*ids, "s.*"), "passage-keys")
-    again = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    places = (keyed.join(again, "key").groupBy(*ids)
-                   .agg(F.collect_set(F.struct("start", "stop", "key")).alias("places")))
+    # Copies of a whole text go as a whole; only their first one is searched.
+    digests = stored(texts.select(*ids, F.octet_length("text").alias("size"),
+                                  F.sha2("text", 256).alias("digest")).distinct(), "passage-texts")
+    first_ids = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = (digests.join(first_ids, "digest").filter("doc_id > first_id")
+                     .select(*ids, "size"))
+    again = (keyed.groupBy("key").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"),
+                                      F.max("again").alias("again"))
+                  .filter("low < high or again").select("key"))
+    places = (keyed.drop("again").join(again, "key").groupBy(*ids)
+                   .agg(F.collect_set(F.struct("start", "stop", "key")).alias("places"))
+                   .join(copies.select(*ids, F.lit(True).alias("copied")), ids, "left")
+                   .filter("copied is null").drop("copied"))
     pieces = stored(texts.join(places.hint("merge"), ids).dropDuplicates(ids)
                     .select(*ids, F.explode(F.arrays_zip("places", cut("text", "places")
                                                          .alias("piece"))).alias("p"))
@@ -150,7 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     origins = stored(pieces.groupBy("key", "piece_key", "piece")
                            .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
                            .select("key", "piece_key", "piece", "o.*"), "passage-origins")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
+    tasks = origins.count() // PER_TASK + 1
     partly = (origins.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).groupBy("task")
                      .applyInPandas(_resolve, "doc_id bigint, text_key bigint, start bigint, stop bigint"))
     origin = origins.select("key", "piece_key", F.struct(*ids, "start").alias("origin"))
@@ -158,7 +176,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     .join(origin, ["key", "piece_key"])
                     .filter(F.struct(*ids, "start") != F.col("origin"))
                     .select(*ids, F.col("start").cast("bigint"), F.col("stop").cast("bigint")))
-    spans = (partly.union(wholly).groupBy(*ids)
+    whole_texts = (copies.filter(F.col("size") >= LENGTH)
+                         .select(*ids, F.lit(0).cast("bigint"), F.col("size").cast("bigint")))
+    spans = (partly.union(wholly).union(whole_texts).groupBy(*ids)
                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     return (texts.join(spans.hint("merge"), ids, "left")
                  .select(F.nullif("doc_id", first).alias("doc_id"),
