@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import approx, reports
+from tidewater.plans import approx, reports, statement
 from tests.conftest import duck
 
 
@@ -48,3 +48,23 @@ def test_heavy_repos_bounds(spark, sf001):
             assert abs(got[(week, rid, name)] - n) <= 0.005 * total
         if share < 0.005:
             assert (week, rid, name) not in got
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stored_sketches_within_bound(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
+    con = duck(base)
+    con.execute(f"CREATE VIEW star AS {statement('flat_extract')}")
+    exact = {(p, start): (users, repos) for p, start, users, repos in con.execute(
+        "SELECT period, CAST(date_trunc(period, time) AS DATE) AS start,"
+        " count(DISTINCT (actor_id, actor_login)), count(DISTINCT (repo_id, repo_name))"
+        " FROM star, (VALUES ('day'), ('week'), ('month')) p(period)"
+        " WHERE time IS NOT NULL AND actor_id IS NOT NULL AND actor_login IS NOT NULL"
+        " AND repo_id IS NOT NULL AND repo_name IS NOT NULL GROUP BY 1, 2").fetchall()}
+    # The second run stores every day again.
+    for _ in range(2):
+        rows = approx.daily_repo_sketches(spark, base, out_dir=str(tmp_path / "sketches")).collect()
+        assert len(rows) == len(exact)
+        for r in rows:
+            for n, est in zip(exact[r.period, r.start], (r.active_users, r.active_repos)):
+                assert abs(est - n) <= (0.05 * n if n >= 100 else 0)

@@ -173,3 +173,18 @@ def test_hot_keys_are_bounded(spark):
     assert hot == [0]
     spread = spark.createDataFrame([(i % 50,) for i in range(5000)], "k long")
     assert hot_keys(spread, ["k"], share=0.01).count() <= 101
+
+
+def test_only_complete_objects_are_decoded(spark):
+    from tidewater.operators import archive
+    # Lines made up for the test; some are damaged on purpose.
+    good = {'{"id":"1","actor":{"id":5,"login":"a"}}': 5, '{"id":"1","actor":{"id":"7"}} ': 7,
+            '{"id":"1","actor":{"id":"x","login":"a"}}': None, '{"id":"1","actor":"z"}': None,
+            '{}': None}
+    bad = ['{"id":"1"} trailing', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}]',
+           '{"id":"1","ac', '', '[{"id":"1"}]', 'null', '5', None]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate([*good, *bad])],
+                                  "file string, line_no long, line string")
+    rows = archive.parse_archive_lines(lines).orderBy("line_no").collect()
+    assert [r.actor_id for r in rows] == list(good.values())
+    assert [r.line for r in archive.quarantine(lines).orderBy("line_no").collect()] == bad

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import month_text, week_start
+from tidewater.functions.events import month_start, month_text, week_start
 from tidewater.schemas import PULL_REQUEST
+from tidewater.sources.files import replace_partitions
 
 LG_K = 14
 
@@ -48,6 +49,26 @@ def approx_active_users_monthly(kept: DataFrame, lg_k: int = LG_K) -> DataFrame:
                           "active_users").withColumnRenamed("g", "month")
 
 
+def store_daily_sketches(star: DataFrame, path: str, lg_k: int = LG_K) -> None:
+    """Write one sketch of users and one of repositories for each day of
+    ``star``; days stored before are replaced, others stay."""
+    sketches = star.groupBy("day").agg(
+        F.hll_sketch_agg(F.xxhash64("actor_id", "actor_login"), lg_k).alias("users"),
+        F.hll_sketch_agg(F.xxhash64("repo_id", "repo_name"), lg_k).alias("repos"))
+    replace_partitions(sketches, path)
+
+
+def sketch_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimated active users and repositories of each day, week and month
+    from stored daily sketches."""
+    starts = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), week_start("day"),
+                          F.lit("month"), month_start("day"))
+    return (sketches.select("users", "repos", F.explode(starts).alias("period", "start"))
+                    .groupBy("period", "start")
+                    .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
+                         F.hll_sketch_estimate(F.hll_union_agg("repos")).alias("active_repos")))
+
+
 def heavy_repos_weekly(star: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Repositories with at least ``min_share`` of a week's opened PRs.
 

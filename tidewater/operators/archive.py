@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.periods import (
     period_first_day, period_is_valid, period_kind, period_last_day,
 )
-from tidewater.schemas import CORRUPT, RAW_EVENT_CHECKED
+from tidewater.schemas import RAW_LINE
 
 
 def hourly_path(day: Column, hour: Column) -> Column:
@@ -60,15 +60,40 @@ def archive_gaps(expected: DataFrame, fetches: DataFrame) -> DataFrame:
     return expected.join(fetched, "path", "left_anti").select("day", "hour", "path")
 
 
+def volume_check(expected: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows delivered in each expected hour next to the median of the other
+    days with the same weekday and hour."""
+    delivered = events.groupBy(F.col("archive_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    hours = (expected.join(delivered, "path", "left")
+                     .select("day", "hour", F.coalesce("n", F.lit(0)).alias("delivered_rows")))
+    # A window holds one small row for each week.
+    same = Window.partitionBy("hour", F.dayofweek("day"))
+    others = F.filter(F.collect_list(F.struct("delivered_rows", "day")).over(same),
+                      lambda other: other["day"] != F.col("day"))
+    low, high = (F.get("others", F.expr(f"cast({i} as int)")) for i in
+                 ("(size(others) - 1) div 2", "size(others) div 2"))
+    return (hours.withColumn("others", F.sort_array(others)["delivered_rows"])
+                 .withColumn("usual_rows", F.when(F.size("others") > 0, (low + high) / 2))
+                 .select("day", "hour", "delivered_rows", "usual_rows",
+                         (F.col("delivered_rows") / F.nullif("usual_rows", F.lit(0))).alias("ratio")))
+
+
 def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Decode JSON lines with the fixed event schema into a ``event`` struct and
-    a ``decoded`` flag.  Empty lines and lines that are not one complete JSON
-    object are not decoded."""
-    parsed = F.from_json(F.col(line_col), RAW_EVENT_CHECKED,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = lines.withColumn("event", parsed)
-    ok = F.col("event").isNotNull() & F.col(f"event.{CORRUPT}").isNull()
-    return out.withColumn("decoded", F.coalesce(ok, F.lit(False)))
+    a ``decoded`` flag.
+
+    Empty lines and lines that are not one complete JSON object are not
+    decoded.  The parser stops at the end of the first value it meets, so a
+    line is read as the first of two array items: anything after its object
+    breaks the array or changes its length.
+    """
+    items = F.from_json(F.concat(F.lit("["), line_col, F.lit(",{}]")), f"array<{RAW_LINE}>")
+    event = F.when(F.size(items) == 2, items[0])
+    return (lines.withColumn("event", event)
+                 .withColumn("event", F.col("event")
+                             .withField("actor.id", F.col("event.actor.id").try_cast("bigint"))
+                             .withField("repo.id", F.col("event.repo.id").try_cast("bigint")))
+                 .withColumn("decoded", F.col("event").isNotNull()))
 
 
 def decoded_events(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Surrogate keys for dimension members.
+"""Surrogate keys for dimension members and facts.
 
-``assign_keys`` numbers new members consecutively in a given order without a
-global single-partition window: members are cut into range buckets by
-approximate quantiles of the first order column, counted per bucket, and
-numbered within their bucket after the rows of all earlier buckets.  The
-result equals ``row_number() OVER (ORDER BY order) + start - 1``.
+``assign_keys`` numbers rows consecutively without a global single-partition
+window.  Rows are written once with their partition and their place in it; a
+row's id then follows from the row counts of the partitions before its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MAX_BUCKETS = 256
+from tidewater.session import new_run_dir
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-            T.DoubleType, T.DecimalType, T.DateType, T.TimestampType)
+# monotonically_increasing_id() holds the partition above this many bits.
+PLACE_BITS = 33
 
 
 def next_id(dim: DataFrame, id_col: str = "id", first: int = 1) -> int:
@@ -25,52 +22,29 @@ def next_id(dim: DataFrame, id_col: str = "id", first: int = 1) -> int:
     return first if top is None else int(top) + 1
 
 
-def _bucket_of(df: DataFrame, col: str, buckets: int) -> DataFrame:
-    dtype = df.schema[col].dataType
-    if buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(col, probs, 10_000)).first()[0] or []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0))
-    arr = F.array(*[F.lit(b).cast(dtype) for b in bounds])
-    bucket = F.when(F.col(col).isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(arr, lambda b: b < F.col(col))))
-    return df.withColumn("_bucket", bucket)
-
-
 def assign_keys(new: DataFrame, order: list[str], start: int, id_col: str = "id",
                 buckets: int | None = None, ordered: bool = True) -> DataFrame:
-    """Give each row of ``new`` an id start, start+1, ... in ``order``.
+    """Give each row of ``new`` an id start, start+1, ...
 
-    ``order`` must identify rows uniquely.  The bucket count defaults to the
-    shuffle partition count; the bucket boundaries and per-bucket counts
-    brought to the driver are bounded by it.  With ``ordered=False`` the ids
-    are still dense and unique but follow (hash bucket, order), which saves
-    the pass that finds range boundaries.
+    The ids follow ``order``, nulls first, which must identify rows uniquely:
+    rows are cut into ``buckets`` ranges (the shuffle partition count by
+    default), each sorted by one task.  With ``ordered=False`` the ids are
+    still dense and unique but follow no order, which saves that shuffle.
     """
     spark = new.sparkSession
-    if buckets is None:
-        # Each row is compared with every boundary, so their number is capped.
-        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-    numeric = isinstance(new.schema[order[0]].dataType, _NUMERIC)
-    if ordered and not numeric:
-        # Text-ordered keys (small dictionaries such as event types) are
-        # numbered in one ordered window.
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return new.withColumn(id_col, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
     if ordered:
-        bucketed = _bucket_of(new, order[0], buckets)
-    else:
-        bucketed = new.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``buckets`` rows: a cumulative sum over them is cheap.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                            .alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = (bucketed.join(F.broadcast(offsets), "_bucket")
-                        .withColumn(id_col, (F.lit(start) + F.col("_offset")
-                                             + F.row_number().over(w) - 1).cast("bigint")))
-    return numbered.drop("_bucket", "_offset")
+        ranges = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by = [F.col(c).asc_nulls_first() for c in order]
+        new = new.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
+    path = new_run_dir(spark, "keys")
+    new.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = (spark.read.parquet(path)
+                   .withColumn("_part", F.shiftright("_place", PLACE_BITS)))
+    # One row per partition: a cumulative sum over them is cheap.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+                     .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    row = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.join(F.broadcast(offsets), "_part")
+                  .withColumn(id_col, (F.lit(start) + F.col("_offset") + row).cast("bigint"))
+                  .drop("_part", "_place", "_offset"))

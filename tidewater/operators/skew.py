@@ -26,11 +26,14 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = 0.01) -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left",
-                salts: int = 64, share: float = 0.01) -> DataFrame:
+                salts: int = 64, share: float = 0.01, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` spread over
     ``salts`` tasks.  ``small`` should hold at most one row per key value
-    (a lookup), ``how`` is 'inner' or 'left'."""
-    hot = F.broadcast(hot_keys(big, keys, share).withColumn("_hot", F.lit(True)))
+    (a lookup), ``how`` is 'inner' or 'left'.  ``hot`` takes the result of
+    ``hot_keys`` on stored rows that ``big`` derives from, so that finding
+    the keys doesn't run ``big`` itself."""
+    hot = hot_keys(big, keys, share) if hot is None else hot
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     # The salt is a hash of the row's own values, so a recomputed partition
     # gets the same salts.
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions.events import file_day
 from tidewater.operators import extract, warehouse
 from tidewater.operators.keys import assign_keys, next_id
+from tidewater.operators.skew import hot_keys, salted_join
 from tidewater.sources import files
 from tidewater.sources.paths import remove_own_folder
 from tidewater.sources.store import Warehouse
@@ -41,13 +42,16 @@ def batch_events(raw: DataFrame) -> DataFrame:
     return flat.withColumn("load_date", file_day("archive_file"))
 
 
-def _fact_ids(facts: DataFrame, seq: int) -> DataFrame:
-    """Unique fact ids: the load sequence in the high bits, then a
-    per-partition counter (partition index times 2**33 plus row).  Unique
-    for up to 65,535 fact loads of up to 16,384 partitions each; loads run one
-    at a time."""
-    return facts.withColumn("id", (F.lit(seq) * F.lit(1 << 47) + F.monotonically_increasing_id())
-                            .cast("bigint"))
+def _append_facts(wh: Warehouse, facts: DataFrame, dates: DataFrame) -> None:
+    """Append ``facts`` with ids that follow the last one given.
+
+    The load log holds that last id.  It is recorded before the facts are
+    written, so a load that stops in between wastes ids but repeats none.
+    """
+    last = wh.current_version("fact_events") or 0
+    keyed = assign_keys(facts.withColumn("day", F.to_date("time")), [], last + 1, ordered=False)
+    wh.record("fact_events", next_id(keyed, first=last + 1) - 1, dates)
+    files.append_partitioned(keyed.select(*FACTS.fieldNames()), wh.path("fact_events"), "day")
 
 
 def _insert_new(wh: Warehouse, table: str, current: DataFrame, candidates: DataFrame,
@@ -89,12 +93,6 @@ def stage(wh: Warehouse, events: DataFrame, type_names: DataFrame) -> None:
                type_names.select(F.col(type_names.columns[0]).alias("event")).distinct())
 
 
-def _next_fact_seq(wh: Warehouse, dates: DataFrame) -> int:
-    seq = (wh.current_version("fact_events") or 0) + 1
-    wh.record("fact_events", seq, dates)
-    return seq
-
-
 def stage_from_files(wh: Warehouse, table: str, path: str, fmt: str, schema: str,
                      header: bool = False) -> DataFrame:
     """Replace staging table ``table`` with files at ``path`` (``csv`` or
@@ -132,9 +130,7 @@ def load_staged_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame,
     keyed = warehouse.resolve_keys(extract.loadable(staged), actors, repos, types)
     if on_unresolved == "error" and not keyed.filter(F.col("event_type_key").isNull()).isEmpty():
         raise ValueError("event types missing from the dictionary")
-    seq = _next_fact_seq(wh, staged.select("load_date").distinct())
-    facts = _fact_ids(keyed, seq).select(*FACTS.fieldNames())
-    files.append_partitioned(facts, wh.path("fact_events"), "day")
+    _append_facts(wh, keyed, staged.select("load_date").distinct())
     for table in STAGING:
         remove_own_folder(wh.spark, wh.path(f"staging/{table}"))
 
@@ -199,16 +195,19 @@ def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -
                         .select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER))
     stored_natural = (stored.join(batch_actors, "actor_key").join(batch_repos, "repo_key")
                             .select(*warehouse.FACT_NATURAL))
-    unseen = candidates.join(stored_natural, list(warehouse.FACT_NATURAL), "left_anti")
+    # Written once: the lookups below and their hot keys read it several times.
+    wh.replace("staging/unseen", candidates.join(stored_natural, list(warehouse.FACT_NATURAL),
+                                                 "left_anti"))
+    unseen = wh.read("staging/unseen")
     keyed = warehouse.resolve_versioned_actor_keys(unseen, actors, as_of="load_date")
     r = repos.select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER)
     t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
-    keyed = keyed.join(r, list(warehouse.REPO_MEMBER), "left").join(F.broadcast(t), "type", "left")
-    seq = _next_fact_seq(wh, events.select("load_date").distinct())
-    facts = (_fact_ids(keyed, seq).withColumn("day", F.to_date("time"))
-             .select(*FACTS.fieldNames()))
-    files.append_partitioned(facts, wh.path("fact_events"), "day")
-    remove_own_folder(wh.spark, wh.path("staging/batch"))
+    keyed = (salted_join(keyed, r, list(warehouse.REPO_MEMBER), "left",
+                         hot=hot_keys(unseen, list(warehouse.REPO_MEMBER)))
+             .join(F.broadcast(t), "type", "left"))
+    _append_facts(wh, keyed, events.select("load_date").distinct())
+    for table in ("staging/batch", "staging/unseen"):
+        remove_own_folder(wh.spark, wh.path(table))
 
 
 def versioned_star(wh: Warehouse) -> DataFrame:
@@ -232,7 +231,7 @@ def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame
     natural key is appended unless that key is stored already.  Loading the
     same rows again, or rows of a replayed or late file, adds nothing.
     """
-    events = batch_events(raw)
+    events = materialize_batch(wh, raw)
     names = type_names.select(F.col(type_names.columns[0]).alias("event")).unionByName(
         events.select(F.col("type").alias("event")))
     types = _insert_new(wh, "events_dict", wh.read("events_dict"), names, ("event",))
@@ -249,13 +248,12 @@ def load_unique_facts_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame
     a = actors.select(F.col("id").alias("actor_key"), *warehouse.ACTOR_MEMBER)
     r = repos.select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER)
     t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
-    keyed = (candidates.join(a, list(warehouse.ACTOR_MEMBER))
-                       .join(r, list(warehouse.REPO_MEMBER))
-                       .join(F.broadcast(t), "type", "left"))
+    actor, repo = list(warehouse.ACTOR_MEMBER), list(warehouse.REPO_MEMBER)
+    keyed = (salted_join(salted_join(candidates, a, actor, "inner", hot=hot_keys(events, actor)),
+                         r, repo, "inner", hot=hot_keys(events, repo))
+             .join(F.broadcast(t), "type", "left"))
     stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
                 .select("actor_key", "repo_key", "time"))
     unseen = keyed.join(stored, ["actor_key", "repo_key", "time"], "left_anti")
-    seq = _next_fact_seq(wh, events.select("load_date").distinct())
-    facts = (_fact_ids(unseen, seq).withColumn("day", F.to_date("time"))
-             .select(*FACTS.fieldNames()))
-    files.append_partitioned(facts, wh.path("fact_events"), "day")
+    _append_facts(wh, unseen, events.select("load_date").distinct())
+    remove_own_folder(wh.spark, wh.path("staging/batch"))

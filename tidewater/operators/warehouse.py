@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.keys import assign_keys, next_id
-from tidewater.operators.skew import salted_join
+from tidewater.operators.skew import hot_keys, salted_join
 from tidewater.schemas import OPEN_END
 
 ACTOR_MEMBER = ("actor_id", "actor_login")
@@ -165,8 +165,9 @@ def resolve_keys(flat: DataFrame, actors: DataFrame, repos: DataFrame,
     a = actors.select(F.col("id").alias("actor_key"), *ACTOR_MEMBER)
     r = repos.select(F.col("id").alias("repo_key"), *REPO_MEMBER)
     t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
+    hot_repos = hot_keys(flat, list(REPO_MEMBER))
     with_actor = salted_join(flat, a, list(ACTOR_MEMBER), "left")
-    with_repo = salted_join(with_actor, r, list(REPO_MEMBER), "left")
+    with_repo = salted_join(with_actor, r, list(REPO_MEMBER), "left", hot=hot_repos)
     return with_repo.join(F.broadcast(t), "type", "left")
 
 
@@ -186,7 +187,10 @@ def star_join(fact: DataFrame, actors: DataFrame, repos: DataFrame,
     a = actors.select(F.col("id").alias("actor_key"), *ACTOR_MEMBER)
     r = repos.select(F.col("id").alias("repo_key"), *REPO_MEMBER)
     t = types.select(F.col("id").alias("event_type_key"), "event")
-    return (fact.join(a, "actor_key").join(r, "repo_key").join(F.broadcast(t), "event_type_key")
+    hot_repos = hot_keys(fact, ["repo_key"])
+    members = salted_join(salted_join(fact, a, ["actor_key"], "inner"), r, ["repo_key"], "inner",
+                          hot=hot_repos)
+    return (members.join(F.broadcast(t), "event_type_key")
                 .select("time", *ACTOR_MEMBER, *REPO_MEMBER, "event"))
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import archive
-from tidewater.sources.tables import archive_lines, fetch_log, load_requests
+from tidewater.sources.tables import activity_events, archive_lines, fetch_log, load_requests
 
 
 def _date(value: str | dt.date) -> dt.date:
@@ -34,6 +34,13 @@ def archive_gaps(spark: SparkSession, base_dir: str, first_day: str = "2024-02-0
     return archive.archive_gaps(expected, fetch_log(spark, base_dir))
 
 
+def archive_volume_check(spark: SparkSession, base_dir: str, first_day: str = "2024-02-05",
+                         last_day: str = "2024-03-24") -> DataFrame:
+    """Volume of each hourly file against what its weekday and hour usually bring."""
+    expected = archive.expected_hours(spark, first_day, last_day)
+    return archive.volume_check(expected, activity_events(spark, base_dir))
+
+
 def parse_archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines decoded with the fixed event schema."""
     return archive.parse_archive_lines(archive_lines(spark, base_dir))

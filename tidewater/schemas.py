@@ -38,11 +38,10 @@ RAW_EVENT = T.StructType([
     T.StructField("created_at", T.StringType()),
 ])
 
-CORRUPT = "_corrupt_record"
-
-# RAW_EVENT plus the column that JSON decoding fills for lines that are not
-# one complete object.
-RAW_EVENT_CHECKED = T.StructType(RAW_EVENT.fields + [T.StructField(CORRUPT, T.StringType())])
+# RAW_EVENT with ids as text, as lines are decoded before their ids are cast: a
+# wrongly typed id is then null and doesn't spoil its line.
+RAW_LINE = ("struct<id:string,type:string,actor:struct<id:string,login:string,display_login:string>,"
+            "repo:struct<id:string,name:string>,payload:struct<action:string>,created_at:string>")
 
 # Flat event columns shared by extracts and loads.
 FLAT_COLUMNS = ("created_at", "actor_id", "actor_login", "repo_id", "repo_name", "type")
