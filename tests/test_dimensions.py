@@ -4,6 +4,7 @@ same events again changes nothing."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import extract, warehouse
@@ -49,8 +50,13 @@ def test_actor_members(spark, odd):
     assert len({r[0] for r in rows}) == len(rows) == len(members)
 
 
-def test_event_dictionary(spark, sf001):
-    first = {r.event: r.id for r in dimensions.load_event_dictionary(spark, sf001).collect()}
+@pytest.mark.parametrize("header", [True, False])
+def test_event_dictionary(spark, tmp_path, header):
+    types = ["PullRequestEvent", "IssuesEvent", "StarEvent", "ForkEvent", "ForkEvent"]
+    file = tmp_path / "types.csv"
+    file.write_text("\n".join(["name"] * header + types) + "\n")
+    loaded = dimensions.load_event_dictionary(spark, str(file), header)
+    first = {r.event: r.id for r in loaded.collect()}
     assert set(first) == {"PullRequestEvent", "IssuesEvent", "StarEvent", "ForkEvent"}
     assert len(set(first.values())) == 4 and None not in first.values()
     dim = spark.createDataFrame([(i, e) for e, i in first.items()], "id bigint, event string")

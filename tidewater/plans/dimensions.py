@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import extract, warehouse
 from tidewater.operators.keys import assign_keys, next_id
 from tidewater.operators.skew import salted_join
-from tidewater.sources.tables import (
-    activity_events, actor_dim_prior, event_kinds, repo_dim_prior,
-)
+from tidewater.sources.files import read_dictionary
+from tidewater.sources.tables import activity_events, actor_dim_prior, repo_dim_prior
 
 
 def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,11 +51,13 @@ def load_actor_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.load_dimension(members, _kept(spark, base_dir), warehouse.ACTOR_MEMBER)
 
 
-def load_event_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The type dictionary loaded into an empty (event, id) dimension."""
+def load_event_dictionary(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """The type dictionary file loaded into an empty (event, id) dimension.
+
+    ``path`` is a CSV file of one column; ``header`` says whether its first
+    line is a header."""
     empty = spark.createDataFrame([], "id bigint, event string")
-    names = event_kinds(spark, base_dir).select("name")
-    return warehouse.load_dictionary(empty, names).select("event", "id")
+    return warehouse.load_dictionary(empty, read_dictionary(spark, path, header)).select("event", "id")
 
 
 def resolve_repo_keys(spark: SparkSession, base_dir: str) -> DataFrame:

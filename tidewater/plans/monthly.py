@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.events import file_hour
 from tidewater.operators import archive, extract, rollups
 from tidewater.sources import files
-from tidewater.sources.tables import activity_events
+from tidewater.sources.tables import typed_events
 from tidewater.session import new_run_dir
 
 USER_COLS = ["day", "actor_id", "actor_login"]
@@ -45,8 +45,9 @@ def month_gaps(spark: SparkSession, raw: DataFrame, month: str) -> DataFrame:
     """Hours of the month for which no archive file delivered any row."""
     first, last = month_bounds(month)
     expected = archive.expected_hours(spark, first.isoformat(), last.isoformat())
-    delivered = (raw.select(file_hour("archive_file").alias("h")).distinct()
-                    .select(F.to_date("h").alias("day"), F.hour("h").alias("hour")))
+    names = raw.filter(F.col("archive_file").startswith(month)).select("archive_file").distinct()
+    delivered = (names.select(file_hour("archive_file").alias("h"))
+                      .select(F.to_date("h").alias("day"), F.hour("h").alias("hour")))
     return expected.join(delivered, ["day", "hour"], "left_anti").select("day", "hour", "path")
 
 
@@ -106,7 +107,7 @@ def monthly_rollups(spark: SparkSession, base_dir: str, month: str = "2024-02",
                     out_dir: str | None = None) -> DataFrame:
     """The month job; returns the per-repo daily rollup read back."""
     out = out_dir or new_run_dir(spark, "monthly_rollups")
-    run_monthly_rollups(spark, activity_events(spark, base_dir), out, month)
+    run_monthly_rollups(spark, typed_events(spark, base_dir), out, month)
     return _read(spark, f"{out}/repo_daily", month,
                  ["day", "repo_id", "repo_name", "pull_request_sum", "issues_sum", "fork_count"])
 
@@ -115,7 +116,7 @@ def monthly_rollups_zero_filled(spark: SparkSession, base_dir: str, month: str =
                                 out_dir: str | None = None) -> DataFrame:
     """The zero-filled month job; returns the per-user daily rollup read back."""
     out = out_dir or new_run_dir(spark, "monthly_rollups_zero_filled")
-    run_monthly_rollups(spark, activity_events(spark, base_dir), out, month, zero_filled=True)
+    run_monthly_rollups(spark, typed_events(spark, base_dir), out, month, zero_filled=True)
     return _read(spark, f"{out}/user_daily", month, [*USER_COLS, "sum_pull_request", "sum_issues"])
 
 
@@ -124,7 +125,7 @@ def restart_monthly_rollups(spark: SparkSession, base_dir: str, month: str = "20
     """The month job stopped after its first days, then run again for the
     whole month; returns the per-user daily rollup read back."""
     out = out_dir or new_run_dir(spark, "restart_monthly_rollups")
-    raw = activity_events(spark, base_dir)
+    raw = typed_events(spark, base_dir)
     first, last = month_bounds(month)
     half = [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days // 2)]
     run_monthly_rollups(spark, raw, out, month, days=half)

@@ -38,6 +38,9 @@ RAW_EVENT = T.StructType([
     T.StructField("created_at", T.StringType()),
 ])
 
+# Stored archive events: the same fields and the hourly file they came in.
+STORED_EVENT = T.StructType([*RAW_EVENT, T.StructField("archive_file", T.StringType())])
+
 # RAW_EVENT with ids as text, as lines are decoded before their ids are cast: a
 # wrongly typed id is then null and doesn't spoil its line.
 RAW_LINE = ("struct<id:string,type:string,actor:struct<id:string,login:string,display_login:string>,"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.schemas import STORED_EVENT
 from tidewater.session import use_utc
 
 
@@ -26,6 +27,13 @@ def activity_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "activity_events")
 
 
+def typed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields of archive events that loads use, read with a fixed schema: a
+    file that lacks one of them gives nulls, and one of another type fails."""
+    use_utc(spark)
+    return spark.read.schema(STORED_EVENT).parquet(table_path(base_dir, "activity_events"))
+
+
 def archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw JSON lines of further hourly files: file, line_no, line."""
     return read_table(spark, base_dir, "archive_lines")
