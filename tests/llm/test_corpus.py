@@ -169,6 +169,21 @@ def test_packing_keeps_every_token(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_related_documents_share_a_shard(spark):
+    # Made-up texts: one subject each, among common words.
+    subjects = "violin glacier mortgage dolphin parliament volcano cricket vaccine cathedral tractor".split()
+    rng = np.random.default_rng(11)
+    texts = [(i, " ".join([f"w{n}" for n in rng.integers(0, 99, 20)] + [subjects[i % 10]]))
+             for i in range(12_000)]
+    pieces = packing.pack_documents(spark.createDataFrame(texts, "doc_id bigint, text string")).toPandas()
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+    shard = pieces["sequence_id"] // 2 ** 32
+    assert shard.nunique() > 4 and shard.value_counts().max() < 4_000
+    # The end of a shard may cut a subject in two.
+    homes = pieces.groupby([pieces["doc_id"] % 10, shard])["doc_id"].nunique().groupby(level=0).max()
+    assert homes.min() >= 500 and homes.mean() > 600
+
+
 def test_shards_grow_into_the_new_one_only(spark, docs, none):
     many = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     got = sharding.assign_shards(many.unionByName(docs.select("doc_id", "text"))).toPandas()
