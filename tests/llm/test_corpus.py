@@ -205,3 +205,17 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert (got["taken"] <= 2 * got["size"]).all()
     assert mixing.mix_sources(docs).count() == len(ROWS) and mixing.mix_sources(none).count() == 0
     assert mixing.documents_of_mix(docs).columns == docs.columns
+
+
+def test_long_documents_do_not_shift_a_mix(spark):
+    # Made-up texts: two sources of short ones and some books.
+    words = F.when(F.col("id") % 1_000 == 0, F.col("id") * 5 + 200_000).otherwise(F.col("id") % 97 + 20)
+    many = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(F.col("id") / 10_000)).alias("source"),
+        F.repeat(F.lit("w "), words.cast("int")).alias("text"))
+    sizes = mixing.source_targets(mixing.document_sizes(many))
+    for share in (0.3, 1.3):
+        got = mixing.mix_sources(many, sizes.withColumn("target", F.col("source_size") * share))
+        by_source = got.groupBy("source").agg(F.sum("taken").alias("taken"),
+                                              F.first("target").alias("target"))
+        assert all(abs(r.taken / r.target - 1) < 0.001 for r in by_source.collect())

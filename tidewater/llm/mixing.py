@@ -9,14 +9,14 @@ document's rate exponentially by its length::
 
 Newton steps find the multipliers.  Each step is one distributed aggregation
 over a histogram of document lengths, which is far smaller than the corpus.
-The rates are then rounded into whole copies, carrying the rounding error
-from document to document, largest first, so that the error left at the end
-is that of the shortest ones.
+The rates are then rounded into whole copies for groups of equally long
+documents.  The rounding error is carried through all groups of a source,
+largest documents first, so that the error left at the end is that of the
+shortest ones.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ TOTAL_SHARE = 1.5
 WEIGHTS = (3, 1, 2)
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 12
-# Documents rounded together; a source is dealt into groups of about this many.
+# Equally long documents of a source are dealt into groups of about this many.
 ROUNDING_GROUP = 500
 
 
@@ -71,15 +71,16 @@ def source_targets(sizes: DataFrame, share: float = TOTAL_SHARE,
                                        F.col("source_size") * float(cap))).alias("target")))
 
 
-def balance(sizes: DataFrame, targets: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
-    """``targets`` with the mean document size and the multiplier of each source."""
+def balance(lengths: DataFrame, targets: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
+    """``targets`` with the mean document size and the multiplier of each source.
+
+    ``lengths`` has the number n of documents for each source and size.
+    """
     mean = F.col("source_size") / F.col("documents")
     state = stored(targets.select(
         "source", "source_size", "documents", "target", mean.alias("mean"),
         F.lit(0.0).alias("multiplier"), F.lit(-40.0).alias("low"), F.lit(40.0).alias("high")),
         "mix-state")
-    lengths = stored(sizes.filter("size > 0").groupBy("source", "size")
-                          .agg(F.count(F.lit(1)).alias("n")), "mix-lengths")
     for _ in range(steps):
         state = stored(_newton_step(state, lengths), "mix-state")
     return state
@@ -107,18 +108,16 @@ def _newton_step(state: DataFrame, lengths: DataFrame) -> DataFrame:
                  .drop("step"))
 
 
-def _round_group(group: pd.DataFrame) -> pd.DataFrame:
-    """Whole copies for one group of documents, largest first."""
-    group = group.sort_values(["size", "doc_id"], ascending=[False, True], na_position="last")
-    size = group["size"].to_numpy(dtype=np.float64)
-    wanted = np.cumsum(size * group["rate"].to_numpy(dtype=np.float64))
-    copies = np.zeros(len(group), dtype=np.int64)
-    taken = 0.0
-    for i, words in enumerate(size):
-        if words:
-            copies[i] = min(MAX_COPIES, max(0, round((wanted[i] - taken) / words)))
-            taken += copies[i] * words
-    return group.assign(copies=copies).drop(columns=["rate", "part"])
+def _round_source(groups: pd.DataFrame) -> pd.DataFrame:
+    """Whole copies for each group of a source's documents, largest first."""
+    groups = groups.sort_values(["size", "part"], ascending=[False, True])
+    size, n = groups["size"].tolist(), groups["n"].tolist()
+    granted, owed = [], 0.0
+    for words, documents, rate in zip(size, n, groups["rate"]):
+        owed += words * documents * rate
+        granted.append(min(MAX_COPIES * documents, max(0, round(owed / words))) if words else 0)
+        owed -= granted[-1] * words
+    return groups.assign(granted=granted).drop(columns="rate")
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -131,18 +130,35 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     rows are counted and rounded one by one.  Reruns give the same copies.
     """
     sizes = stored(document_sizes(docs), "mix-sizes")
-    balanced = balance(sizes, source_targets(sizes) if targets is None else targets)
+    lengths = stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-lengths")
+    balanced = balance(lengths, source_targets(sizes) if targets is None else targets)
+
+    common = lengths.filter(F.col("n") > ROUNDING_GROUP)
+    part = F.pmod(F.xxhash64("d.doc_id"), F.ceil(F.col("l.n") / ROUNDING_GROUP))
+    place = F.row_number().over(Window.partitionBy("source", "size", "part")
+                                      .orderBy(F.xxhash64("doc_id"), "doc_id"))
+    dealt = (sizes.alias("d").join(common.alias("l"),
+                                   F.expr("d.source <=> l.source and d.size = l.size"), "left")
+                  .select("d.*", F.coalesce(part, F.lit(0)).alias("part")))
+
     tilt = 1 / (1 + F.exp(-F.col("b.multiplier") * F.col("size") / F.col("b.mean")))
     full = F.col("b.target") >= F.col("b.source_size") * MAX_COPIES
-    rated = (sizes.alias("d").join(balanced.alias("b"), F.expr("d.source <=> b.source"))
-                  .select("d.doc_id", "d.source", "d.size", "b.source_size", "b.target",
-                          F.when(full, float(MAX_COPIES)).when(F.col("size") == 0, 0.0)
-                           .otherwise(MAX_COPIES * tilt).alias("rate"),
-                          F.pmod(F.xxhash64("d.doc_id", "d.size"),
-                                 F.ceil(F.col("b.documents") / ROUNDING_GROUP)).alias("part")))
-    return (rated.groupBy("source", "part")
-                 .applyInPandas(_round_group, "doc_id bigint, source string, size bigint, "
-                                              "source_size bigint, target double, copies bigint")
+    groups = (dealt.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n")).alias("g")
+                   .join(balanced.alias("b"), F.expr("g.source <=> b.source"))
+                   .select("g.*", "b.source_size", "b.target",
+                           F.when(full, float(MAX_COPIES)).otherwise(MAX_COPIES * tilt).alias("rate")))
+    rounded = stored(groups.groupBy("source").applyInPandas(
+        _round_source, "source string, size bigint, part bigint, n bigint, source_size bigint, "
+                       "target double, granted bigint"), "mix-copies")
+
+    # Every document of a group gets its even share, and the first ones what is left.
+    copies = (F.floor(F.col("granted") / F.col("n"))
+              + (F.col("place") <= F.col("granted") % F.col("n")).cast("bigint"))
+    return (dealt.withColumn("place", place).alias("d")
+                 .join(rounded.alias("r"), F.expr("d.source <=> r.source and d.size = r.size "
+                                                  "and d.part = r.part"))
+                 .select("d.doc_id", "d.source", "d.size", "source_size", "target",
+                         copies.alias("copies"))
                  .withColumn("taken", F.col("copies") * F.col("size")))
 
 
