@@ -184,6 +184,15 @@ def test_related_documents_share_a_shard(spark):
     assert homes.min() >= 500 and homes.mean() > 600
 
 
+def test_copies_of_a_document_stay_apart(spark):
+    # Made-up texts, each there twice under one id.
+    rng = np.random.default_rng(13)
+    texts = [(i, " ".join(f"w{n}" for n in rng.integers(0, 900, 60))) for i in range(200)]
+    pieces = packing.pack_documents(spark.createDataFrame(texts * 2, "doc_id bigint, text string")).toPandas()
+    assert pieces["length"].sum() == 2 * pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+    assert not pieces.duplicated(["sequence_id", "doc_id"]).any()
+
+
 def test_shards_grow_into_the_new_one_only(spark, docs, none):
     many = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     got = sharding.assign_shards(many.unionByName(docs.select("doc_id", "text"))).toPandas()
