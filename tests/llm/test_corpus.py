@@ -109,6 +109,13 @@ def test_near_duplicates(docs, none):
     assert kept.columns == docs.columns and not {8, 9} & {r.doc_id for r in kept.collect()}
 
 
+def test_different_symbols_are_no_copies(spark):
+    rows = spark.createDataFrame([(1, "→ →"), (2, "☀ ☁"), (3, "→ →"), (4, ""), (5, None)],
+                                 "doc_id bigint, text string")
+    kept = near_duplicates.without_near_duplicates(rows)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+
+
 def test_toxic_words_are_found(spark):
     # Made-up training texts; "grumble" stands for an insult.
     rng = np.random.default_rng(5)

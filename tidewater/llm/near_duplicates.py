@@ -68,7 +68,10 @@ def band_hashes(runs: np.ndarray, bands: int, rows: int) -> list[int]:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, copy_key (equal for equal sets) and band hashes of every row."""
+    """doc_id, copy_key and band hashes of every row.
+
+    The key is equal for equal sets, and without words for equal texts.
+    """
     bands, rows = band_shape()
 
     @F.pandas_udf("copy_key binary, bands array<bigint>")
@@ -78,7 +81,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
             if len(cache) > CACHED_WORDS:
                 cache.clear()
             runs = run_hashes(text, cache)
-            found.append((xxhash.xxh3_128_digest(runs.tobytes()),
+            found.append((xxhash.xxh3_128_digest(runs.tobytes() if len(runs) else text),
                           band_hashes(runs, bands, rows) if len(runs) else []))
         return pd.DataFrame(found, columns=["copy_key", "bands"])
 
@@ -142,8 +145,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, class_id (smallest doc_id of the class), links (how many
     different texts have at least 0.8 of their runs in common with this one)
     and copies (rows with the same runs, itself included).  Texts without
-    words, null ones included, are copies of each other.  Rows with a null
-    doc_id are left out, and rows that repeat id and text get equal results.
+    words are copies only where they are equal; null counts as empty.  Rows
+    with a null doc_id are left out, and rows that repeat id and text get equal results.
     Other columns are ignored.
     """
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
