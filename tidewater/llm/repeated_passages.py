@@ -8,9 +8,8 @@ suffixes are dealt out first.  Every window of ``LENGTH`` bytes is keyed by the
 smallest hash among its runs of ``RUN`` bytes; equal windows have equal keys,
 and neighbouring windows mostly share theirs, so each key stands for a stretch
 of text.  Stretches whose key occurs once can't repeat.  The others meet by
-key, where their suffixes are sorted.  In that order a suffix's longest
-previous factor is its longest common prefix with the nearest earlier position
-on either side; it counts when it reaches ``LENGTH``.
+key, where their windows are sorted, equal ones in text order.  A window that
+stands right after an equal one starts earlier too.
 """
 
 from __future__ import annotations
