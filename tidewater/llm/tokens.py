@@ -1,13 +1,17 @@
-"""Byte-pair token ids from public vocabulary files."""
+"""Token ids from public vocabulary files."""
 
 from __future__ import annotations
 
 import base64
 import functools
 import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k"
 END_OF_TEXT = "<|endoftext|>"
@@ -27,3 +31,44 @@ def encoder(folder: str, vocabulary: str = VOCABULARY) -> tiktoken.Encoding:
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
+
+
+# Vocabulary of lower-case words; white space only separates them.
+WORD_VOCABULARY = "word_bpe_49k"
+# How it splits lower-case ASCII text before pairs are merged.
+WORD_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# Strings between spaces whose ids are remembered, and the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
+
+
+@functools.cache
+def word_encoder(folder: str, vocabulary: str = WORD_VOCABULARY) -> Callable[[str], bytes]:
+    """A function from a text to its ids as little-endian 32-bit numbers.
+
+    No token of this vocabulary spans a space, so texts are cut at spaces and
+    the ids of each part are remembered; most parts occur again and again.
+    """
+    tokenizer = Tokenizer.from_file(str(Path(folder, f"{vocabulary}.json")))
+    merge, known = tokenizer.model.tokenize, {}
+
+    def part_ids(part: str) -> bytes:
+        if part.isascii() and part.isprintable() and "<|" not in part:
+            ids = [token.id for piece in WORD_SPLIT.findall(part.lower()) for token in merge(piece)]
+        else:
+            ids = tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def text_ids(text: str) -> bytes:
+        found = []
+        for part in text.replace("\n", " ").split(" "):
+            ids = known.get(part)
+            if ids is None:
+                ids = part_ids(part)
+                if len(part) <= LONGEST_REMEMBERED:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[part] = ids
+            found.append(ids)
+        return b"".join(found)
+
+    return text_ids
