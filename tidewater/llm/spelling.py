@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ RATIO = 10
 MOST_TOGETHER, TASK_LETTERS = 8_192, 1_000_000
 ROWS = 256
 # Distinct words counted before they are passed on.
-COUNTED = 200_000
+COUNTED = 100_000
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
@@ -47,22 +48,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     """
     runs = re.compile(f"[{LETTERS}]{{{SHORTEST},}}")
 
-    def lowered(seen: Counter) -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series([w.translate(LOWER) for w in seen], dtype=object),
-                             "n": pd.Series(list(seen.values()), dtype="int64")})
+    def lowered(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([w.translate(LOWER) for w in seen], pa.string()),
+                                           pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
             for text in batch["text"]:
-                if text:
-                    seen.update(runs.findall(text))
+                seen.update(runs.findall(text.as_py() or ""))
                 if len(seen) >= COUNTED:
                     yield lowered(seen)
                     seen.clear()
         yield lowered(seen)
 
-    return (docs.select("text").mapInPandas(counted, "word string, n bigint")
+    return (docs.select("text").mapInArrow(counted, "word string, n bigint")
                 .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SEEN))
 
 

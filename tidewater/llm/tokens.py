@@ -35,10 +35,15 @@ def encoder(folder: str, vocabulary: str = VOCABULARY) -> tiktoken.Encoding:
 
 # Vocabulary of lower-case words; white space only separates them.
 WORD_VOCABULARY = "word_bpe_49k"
-# How it splits lower-case ASCII text before pairs are merged.
-WORD_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# How it splits lower-case text of these letters before pairs are merged.
+WORD_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+# Vocabulary files write a byte as the character of the same number where that is
+# printable; the others are numbered from 256.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 # Strings between spaces whose ids are remembered, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 800_000, 40
 
 
 @functools.cache
@@ -52,23 +57,26 @@ def word_encoder(folder: str, vocabulary: str = WORD_VOCABULARY) -> Callable[[st
     merge, known = tokenizer.model.tokenize, {}
 
     def part_ids(part: str) -> bytes:
-        if part.isascii() and part.isprintable() and "<|" not in part:
-            ids = [token.id for piece in WORD_SPLIT.findall(part.lower()) for token in merge(piece)]
+        if PLAIN.fullmatch(part) and "<|" not in part:
+            ids = [token.id for piece in WORD_SPLIT.findall(part.lower())
+                   for token in merge(piece if piece.isascii() else
+                                      piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
         else:
             ids = tokenizer.encode(part, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
     def text_ids(text: str) -> bytes:
-        found = []
-        for part in text.replace("\n", " ").split(" "):
-            ids = known.get(part)
-            if ids is None:
-                ids = part_ids(part)
-                if len(part) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[part] = ids
-            found.append(ids)
+        parts = text.replace("\n", " ").split(" ")
+        found = list(map(known.get, parts))
+        if None in found:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            for i, ids in enumerate(found):
+                if ids is None:
+                    part = parts[i]
+                    found[i] = known.get(part) or part_ids(part)
+                    if len(part) <= LONGEST_REMEMBERED:
+                        known[part] = found[i]
         return b"".join(found)
 
     return text_ids
