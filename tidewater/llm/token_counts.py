@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import corpus_table, text_or_empty
-from tidewater.llm.tokens import VOCABULARY, encoder, vocabulary_folder
+from tidewater.llm.tokens import VOCABULARY, token_ids, vocabulary_folder
 from tidewater.session import new_run_dir
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -28,9 +28,7 @@ def token_count(text: Column, vocabulary: str = VOCABULARY,
 
     @F.pandas_udf("bigint")
     def counted(texts: pd.Series) -> pd.Series:
-        encode = encoder(folder, vocabulary).encode_to_numpy
-        return pd.Series([len(encode(text, allowed_special="all")) for text in texts],
-                         dtype="int64")
+        return pd.Series([len(token_ids(folder, text, vocabulary)) for text in texts], dtype="int64")
 
     return counted(F.coalesce(text, F.lit("")))
 

@@ -24,15 +24,38 @@ def vocabulary_folder(folder: str | None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+# Runs of white space that the split above may find too long to search.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
 @functools.cache
-def encoder(folder: str, vocabulary: str = VOCABULARY) -> tiktoken.Encoding:
+def encoder(folder: str, vocabulary: str = VOCABULARY, split: str = SPLIT) -> tiktoken.Encoding:
     """The encoder of a ``<vocabulary>.tiktoken`` file, loaded once a process."""
     lines = Path(folder, f"{vocabulary}.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks,
+    return tiktoken.Encoding(vocabulary, pat_str=split, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(folder: str, text: str, vocabulary: str = VOCABULARY) -> np.ndarray:
+    """The ids of a text of any length.
+
+    The encoder refuses texts with about a million white-space characters in a
+    row.  Such runs are then encoded by themselves, all but their last
+    character, which belongs to what follows.
+    """
+    encode = functools.partial(encoder(folder, vocabulary).encode_to_numpy, allowed_special="all")
+    try:
+        return encode(text)
+    except ValueError:
+        spaces, found, at = encoder(folder, vocabulary, r"\s+"), [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += [encode(text[at:run.start()]), spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*found, encode(text[at:])])
+
+
 # Vocabulary of lower-case words; white space only separates them.
 WORD_VOCABULARY = "word_bpe_49k"
 # How it splits lower-case text of these letters before pairs are merged.
