@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from tidewater.plans import catalog as plan
-from tidewater.sources import catalog
 
 
 def test_listing_and_rules(spark, sf001):
@@ -25,6 +24,6 @@ def test_rows_kept_without_reset_and_dropped_with_it(spark, sf001):
     assert n > 0
     plan.create_warehouse(spark, sf001, database="wh_keep", location=loc)
     assert spark.table("wh_keep.actors").count() == n
-    catalog.create_warehouse(spark, "wh_keep", loc, reset=True)
+    plan.create_warehouse(spark, sf001, reset=True, database="wh_keep", location=loc)
     assert spark.table("wh_keep.actors").count() == 0
     assert spark.table("wh_keep.repos").count() == 0

@@ -66,3 +66,9 @@ def test_lookups_salt_hot_keys(spark, sf001):
     from tidewater.plans import dimensions
     text = plan(dimensions.resolve_repo_keys(spark, sf001))
     assert "_salt" in text
+
+
+def test_lines_are_parsed_once(spark, sf001):
+    from tidewater.plans import archive
+    df = archive.parse_archive_lines(spark, sf001)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -86,10 +86,14 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     decoded.  The parser stops at the end of the first value it meets, so a
     line is read as the first of two array items: anything after its object
     breaks the array or changes its length.
+
+    The event comes out of ``explode`` (one row for each line), which the
+    optimizer doesn't merge with later steps; otherwise it would repeat the
+    parser for each field they use.
     """
     items = F.from_json(F.concat(F.lit("["), line_col, F.lit(",{}]")), f"array<{RAW_LINE}>")
-    event = F.when(F.size(items) == 2, items[0])
-    return (lines.withColumn("event", event)
+    event = F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return (lines.withColumn("event", F.explode(event))
                  .withColumn("event", F.col("event")
                              .withField("actor.id", F.col("event.actor.id").try_cast("bigint"))
                              .withField("repo.id", F.col("event.repo.id").try_cast("bigint")))

@@ -11,8 +11,6 @@ repo_name).  Natural values compare exactly, and null never matches.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +72,7 @@ def batch_display_values(batch: DataFrame) -> DataFrame:
                    .agg(latest.getField("display_login").alias("value")))
 
 
-def apply_versions(dim: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_versions(dim: DataFrame, batch: DataFrame, first_id: int | None = None) -> DataFrame:
     """Load one or more daily batches, in load-date order, into a versioned
     actor dimension that tracks ``display_login``.
 
@@ -88,7 +86,9 @@ def apply_versions(dim: DataFrame, batch: DataFrame) -> DataFrame:
     give the same result as loading them one by one, because the versions are
     the runs of equal values in each member's sequence of days.
 
-    Returns the whole next dimension; stored rows keep their ids.
+    Returns the whole next dimension; stored rows keep their ids.  New ones are
+    numbered from ``first_id``, which a caller with a part of the dimension
+    must give, or after the largest id of ``dim``.
     """
     open_end = F.lit(OPEN_END).cast("date")
     values = batch_display_values(batch)
@@ -127,7 +127,7 @@ def apply_versions(dim: DataFrame, batch: DataFrame) -> DataFrame:
                                F.col("start").alias("dwh_start"), "dwh_end", "prior")
     updated = versions.filter("prior").drop("prior")
     fresh = versions.filter(~F.col("prior")).drop("prior", "id")
-    fresh = assign_keys(fresh, [*ACTOR_MEMBER, "dwh_start"], next_id(dim), ordered=False)
+    fresh = assign_keys(fresh, [*ACTOR_MEMBER, "dwh_start"], first_id or next_id(dim), ordered=False)
     untouched = dim.join(updated.select("id"), "id", "left_anti")
     return untouched.unionByName(updated).unionByName(fresh.select(*dim.columns))
 
@@ -182,16 +182,20 @@ def dedup_candidates(flat: DataFrame, batch_col: str | None = None) -> DataFrame
 
 
 def star_join(fact: DataFrame, actors: DataFrame, repos: DataFrame,
-              types: DataFrame) -> DataFrame:
-    """Facts with the members' natural values and the type name as ``event``."""
+              types: DataFrame, keep: tuple[str, ...] = (),
+              repo_columns: dict[str, str] | None = None) -> DataFrame:
+    """Facts with the members' natural values and the type name as ``event``; then the
+    facts' columns ``keep`` and those of the repository under new names."""
+    extra = repo_columns or {}
     a = actors.select(F.col("id").alias("actor_key"), *ACTOR_MEMBER)
-    r = repos.select(F.col("id").alias("repo_key"), *REPO_MEMBER)
+    r = repos.select(F.col("id").alias("repo_key"), *REPO_MEMBER,
+                     *[F.col(column).alias(name) for column, name in extra.items()])
     t = types.select(F.col("id").alias("event_type_key"), "event")
     hot_repos = hot_keys(fact, ["repo_key"])
     members = salted_join(salted_join(fact, a, ["actor_key"], "inner"), r, ["repo_key"], "inner",
                           hot=hot_repos)
     return (members.join(F.broadcast(t), "event_type_key")
-                .select("time", *ACTOR_MEMBER, *REPO_MEMBER, "event"))
+                .select("time", *ACTOR_MEMBER, *REPO_MEMBER, "event", *keep, *extra.values()))
 
 
 # ---------------------------------------------------------------- rules
@@ -283,7 +287,3 @@ def check_keys_unique(df: DataFrame, keys: tuple[str, ...], table: str) -> None:
         F.count_if(~_all_present(keys)).alias("null_member")).first()
     if bad.null_id or bad.null_member or bad.ids != bad.rows or bad.members != bad.rows:
         raise ValueError(f"{table}: ids or members are null or repeat ({bad.asDict()})")
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
