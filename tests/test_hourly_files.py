@@ -13,10 +13,6 @@ from tidewater.plans.loads import STAR_COLS, archive_day_batches
 from tidewater.sources.files import scan_hourly_files
 from tidewater.sources.store import Warehouse
 
-ACTORS = "id bigint, actor_id bigint, actor_login string"
-VERSIONS = f"{ACTORS}, display_login string, dwh_start date, dwh_end date"
-REPOS = "id bigint, repo_id bigint, repo_name string"
-
 
 @pytest.fixture(scope="module")
 def hourly_files(spark, tmp_path_factory):
@@ -31,22 +27,16 @@ def hourly_files(spark, tmp_path_factory):
     return str(root)
 
 
-def loaded(spark, raw, folder, versioned):
+def loaded(spark, raw, folder):
     wh = Warehouse(spark, str(folder))
-    star.create_star(wh, actors=spark.createDataFrame([], VERSIONS if versioned else ACTORS),
-                     repos=spark.createDataFrame([], REPOS), versioned=versioned)
+    star.create_star(wh)
     names = spark.createDataFrame([("ForkEvent",), ("IssuesEvent",), ("PullRequestEvent",)], "name string")
     for batch in archive_day_batches(raw, 25):
-        if versioned:
-            star.load_versioned_batch(wh, batch, names)
-        else:
-            star.load_staged_batch(wh, batch, names, on_unresolved="keep")
-    facts = star.versioned_star(wh) if versioned else star.staged_star(wh)
-    return sorted(map(tuple, facts.select(*STAR_COLS).collect()))
+        star.load_staged_batch(wh, batch, names, on_unresolved="keep")
+    return sorted(map(tuple, star.staged_star(wh).select(*STAR_COLS).collect()))
 
 
-@pytest.mark.parametrize("versioned", [False, True])
-def test_load_from_gzip_files(spark, hourly_files, tmp_path, versioned):
+def test_load_from_gzip_files(spark, hourly_files, tmp_path):
     scanned = scan_hourly_files(spark, f"{hourly_files}/*/*.gz")
-    stored = loaded(spark, scanned, tmp_path / "files", versioned)
-    assert stored and stored == loaded(spark, raw_events(spark), tmp_path / "table", versioned)
+    stored = loaded(spark, scanned, tmp_path / "files")
+    assert stored and stored == loaded(spark, raw_events(spark), tmp_path / "table")

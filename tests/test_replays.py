@@ -41,17 +41,12 @@ def test_versions_day_by_day_equal_one_pass(spark, small):
     assert rows(again) == rows(dim)
 
 
-def test_versioned_star_replay_changes_nothing(spark, small):
-    out = tempfile.mkdtemp(prefix="vstar-")
-    first = rows(loads.versioned_star_load(spark, small, days_per_batch=20, warehouse_dir=out))
-    wh = Warehouse(spark, out)
-    raw = activity_events(spark, small)
-    last_day = sorted(r[0] for r in raw.select(F.substring("archive_file", 1, 10)).distinct().collect())[-1]
-    star.load_versioned_batch(wh, raw.filter(F.col("archive_file").startswith(last_day)),
-                              event_kinds(spark, small).select("name"))
-    assert rows(star.versioned_star(wh)) == first
-    one_batch = rows(loads.versioned_star_load(spark, small, days_per_batch=100))
-    assert one_batch == first
+def test_versioned_star_replay_changes_nothing(spark, small, tmp_path):
+    options = {"database": "replayed_star", "location": str(tmp_path)}
+    first = rows(loads.versioned_star_load(spark, small, **options))
+    tables = {t: rows(spark.table(f"replayed_star.{t}")) for t in ("repos", "events_dict", "fact_events")}
+    assert rows(loads.versioned_star_load(spark, small, **options)) == first
+    assert {t: rows(spark.table(f"replayed_star.{t}")) for t in tables} == tables
 
 
 def test_staged_replay_appends_again(spark):

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import kept_condition, row_hash
+from tidewater.functions.events import file_day, kept_condition, row_hash
 from tidewater.operators import archive, extract, warehouse
 from tidewater.operators.keys import assign_keys, next_id
 from tidewater.operators.skew import hot_keys, salted_join
@@ -64,6 +64,15 @@ def stage_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             staged.filter("not decoded").select("file", "line", "load_date"))
 
 
+def stage_events(raw: DataFrame) -> DataFrame:
+    """Decoded archive events as staged events; the load date is the day of their file."""
+    kept = extract.kept_flat(raw, display_login=True, event_id=True, extra=("archive_file",))
+    flat = kept.withColumn("load_date", file_day("archive_file")).select(*STAGED)
+    path = f"{new_run_dir(raw.sparkSession, 'staged-days')}/events"
+    files.replace_partitions(flat, path, "load_date")
+    return raw.sparkSession.read.schema(flat.schema).parquet(path)
+
+
 def load_days(spark: SparkSession, database: str, location: str, staged: DataFrame,
               type_names: DataFrame, quarantined: DataFrame | None = None) -> None:
     """Load the staged days that aren't loaded yet into the tables of ``database``.

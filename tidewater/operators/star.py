@@ -1,4 +1,4 @@
-"""Batch loads of a star schema: insert-only (staged) and versioned.
+"""Batch loads of an insert-only star schema, through staging tables or from streams.
 
 A batch is the kept events of one or more archive days, with ``load_date``
 set to the UTC day of each row's archive file.  Loading several days in one
@@ -22,9 +22,6 @@ from tidewater.sources.store import Warehouse
 
 ACTORS = T.StructType([T.StructField("id", T.LongType()), T.StructField("actor_id", T.LongType()),
                        T.StructField("actor_login", T.StringType())])
-ACTOR_VERSIONS = T.StructType(ACTORS.fields + [
-    T.StructField("display_login", T.StringType()),
-    T.StructField("dwh_start", T.DateType()), T.StructField("dwh_end", T.DateType())])
 REPOS = T.StructType([T.StructField("id", T.LongType()), T.StructField("repo_id", T.LongType()),
                       T.StructField("repo_name", T.StringType())])
 EVENTS_DICT = T.StructType([T.StructField("id", T.LongType()), T.StructField("event", T.StringType())])
@@ -62,16 +59,11 @@ def _insert_new(wh: Warehouse, table: str, current: DataFrame, candidates: DataF
     return wh.read(table)
 
 
-def create_star(wh: Warehouse, actors: DataFrame | None = None, repos: DataFrame | None = None,
-                versioned: bool = False) -> None:
+def create_star(wh: Warehouse, actors: DataFrame | None = None,
+                repos: DataFrame | None = None) -> None:
     """Create empty tables (or seed them with stored dimension rows)."""
     spark = wh.spark
-    if versioned:
-        if wh.current_version("actors") is None:
-            seed = actors if actors is not None else spark.createDataFrame([], ACTOR_VERSIONS)
-            wh.write_version("actors", seed.select(*ACTOR_VERSIONS.fieldNames()),
-                             spark.createDataFrame([], "load_date date"))
-    elif not wh.exists("actors"):
+    if not wh.exists("actors"):
         seed = actors if actors is not None else spark.createDataFrame([], ACTORS)
         wh.replace("actors", seed.select(*ACTORS.fieldNames()))
     if not wh.exists("repos"):
@@ -83,9 +75,11 @@ def create_star(wh: Warehouse, actors: DataFrame | None = None, repos: DataFrame
 
 
 def stage(wh: Warehouse, events: DataFrame, type_names: DataFrame) -> None:
-    """Replace the staging tables with one batch: the flat events and their
-    distinct actors, repos and type names."""
-    wh.replace("staging/events_staging", events)
+    """Replace the staging tables with one batch: the flat events, each load date in
+    a folder of its own, and their distinct actors, repos and type names."""
+    days = ["load_date"] if "load_date" in events.columns else []
+    files.by_partition(events, days).write.mode("overwrite").partitionBy(*days).parquet(
+        wh.path("staging/events_staging"))
     staged = wh.read("staging/events_staging")
     wh.replace("staging/actors_staging", staged.select("actor_id", "actor_login").distinct())
     wh.replace("staging/repos_staging", staged.select("repo_id", "repo_name").distinct())
@@ -149,72 +143,6 @@ def materialize_batch(wh: Warehouse, raw: DataFrame) -> DataFrame:
     return wh.read("staging/batch")
 
 
-def load_versioned_batch(wh: Warehouse, raw: DataFrame, type_names: DataFrame) -> None:
-    """Load one batch into the star with actor history and de-duplicated facts.
-
-    Load dates already applied to the actor table are not applied again, so
-    a replayed day leaves the actor versions unchanged; facts whose natural
-    key is stored already are skipped, so it adds no facts either.
-    """
-    events = materialize_batch(wh, raw)
-    loaded = wh.loaded_date_set("actors")
-    # One small collect: the batch's (load date, event day) pairs.
-    pairs = events.select("load_date", "day").distinct().collect()
-    batch_dates = {r[0] for r in pairs}
-    days = sorted({r[1] for r in pairs if r[1] is not None})
-    new_dates = sorted(d for d in batch_dates if d is not None and d not in loaded)
-    repos_now = wh.read("repos")
-    if new_dates:
-        fresh = events.filter(F.col("load_date").isin(new_dates))
-        next_actors = warehouse.apply_versions(wh.read_versioned("actors"), fresh)
-        # The next version is written first and made current only after the
-        # table rules hold on what was written.
-        seq, written = wh.stage_version("actors", next_actors)
-        bad = warehouse.actor_version_violations(written).collect()
-        broken = {k: v for row in bad for k, v in row.asDict().items() if v}
-        if broken:
-            raise ValueError(f"actor versions break rules: {broken}")
-        dates = wh.spark.createDataFrame([(d,) for d in new_dates], "load_date date")
-        wh.commit_version("actors", seq, dates)
-    actors = wh.read_versioned("actors")
-    types = _insert_new(wh, "events_dict", wh.read("events_dict"), type_names.select(
-        F.col(type_names.columns[0]).alias("event")), ("event",))
-    repos = _insert_new(wh, "repos", repos_now, events, warehouse.REPO_MEMBER)
-    _set_aside(wh, events, "load_date")
-
-    candidates = warehouse.dedup_candidates(extract.loadable(events), batch_col="load_date")
-    stored = (wh.read("fact_events", FACTS).filter(F.col("day").isin(days))
-                .select("actor_key", "repo_key", "time"))
-    # Only the batch's members matter: the dimensions are cut down to them
-    # before the stored facts of the touched days are joined.
-    batch_actors = (actors.join(candidates.select(*warehouse.ACTOR_MEMBER).distinct(),
-                                list(warehouse.ACTOR_MEMBER), "left_semi")
-                          .select(F.col("id").alias("actor_key"), *warehouse.ACTOR_MEMBER))
-    batch_repos = (repos.join(candidates.select(*warehouse.REPO_MEMBER).distinct(),
-                              list(warehouse.REPO_MEMBER), "left_semi")
-                        .select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER))
-    stored_natural = (stored.join(batch_actors, "actor_key").join(batch_repos, "repo_key")
-                            .select(*warehouse.FACT_NATURAL))
-    # Written once: the lookups below and their hot keys read it several times.
-    wh.replace("staging/unseen", candidates.join(stored_natural, list(warehouse.FACT_NATURAL),
-                                                 "left_anti"))
-    unseen = wh.read("staging/unseen")
-    keyed = warehouse.resolve_versioned_actor_keys(unseen, actors, as_of="load_date")
-    r = repos.select(F.col("id").alias("repo_key"), *warehouse.REPO_MEMBER)
-    t = types.select(F.col("id").alias("event_type_key"), F.col("event").alias("type"))
-    keyed = (salted_join(keyed, r, list(warehouse.REPO_MEMBER), "left",
-                         hot=hot_keys(unseen, list(warehouse.REPO_MEMBER)))
-             .join(F.broadcast(t), "type", "left"))
-    _append_facts(wh, keyed, events.select("load_date").distinct())
-    for table in ("staging/batch", "staging/unseen"):
-        remove_own_folder(wh.spark, wh.path(table))
-
-
-def versioned_star(wh: Warehouse) -> DataFrame:
-    return warehouse.star_join(wh.read("fact_events", FACTS), wh.read_versioned("actors"),
-                               wh.read("repos"), wh.read("events_dict"))
-
-
 def _set_aside(wh: Warehouse, events: DataFrame, key: str) -> None:
     """Store the batch's rows that lack a key or the time under ``key``
     partitions, replacing what an earlier run of the same batch stored."""

@@ -4,13 +4,13 @@ back."""
 
 from __future__ import annotations
 
-
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-from tidewater.operators import incremental, star, warehouse
+from tidewater.operators import dated, incremental, star, warehouse
+from tidewater.plans.catalog import create_warehouse
 from tidewater.sources.store import Warehouse
 from tidewater.sources.tables import (
     activity_events, actor_dim_prior, event_kinds, repo_dim_prior,
@@ -37,30 +37,29 @@ def _any_prefix(days: list[str]):
     return cond
 
 
-def staged_star_load(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
-                     warehouse_dir: str | None = None) -> DataFrame:
-    """Insert-only star loaded batch by batch through staging tables; the
-    facts joined back to their members."""
+def staged_star_load(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Insert-only star loaded through staging tables; the facts joined back to their
+    members.  One scan deals the archive days into staging folders of their own,
+    and all of them are loaded from there together."""
     wh = Warehouse(spark, warehouse_dir or new_run_dir(spark, "staged_star"))
     members = warehouse.actor_members(actor_dim_prior(spark, base_dir))
     star.create_star(wh, actors=members, repos=repo_dim_prior(spark, base_dir))
-    names = event_kinds(spark, base_dir).select("name")
-    for batch in archive_day_batches(activity_events(spark, base_dir), days_per_batch):
-        star.load_staged_batch(wh, batch, names, on_unresolved="keep")
+    star.load_staged_batch(wh, activity_events(spark, base_dir), event_kinds(spark, base_dir).select("name"),
+                           on_unresolved="keep")
     return star.staged_star(wh).select(*STAR_COLS)
 
 
-def versioned_star_load(spark: SparkSession, base_dir: str, days_per_batch: int = 25,
-                        warehouse_dir: str | None = None) -> DataFrame:
-    """Star with display-login history and de-duplicated facts; the facts
-    joined back to natural values."""
-    wh = Warehouse(spark, warehouse_dir or new_run_dir(spark, "versioned_star"))
-    star.create_star(wh, actors=actor_dim_prior(spark, base_dir),
-                     repos=repo_dim_prior(spark, base_dir), versioned=True)
-    names = event_kinds(spark, base_dir).select("name")
-    for batch in archive_day_batches(activity_events(spark, base_dir), days_per_batch):
-        star.load_versioned_batch(wh, batch, names)
-    return star.versioned_star(wh).select(*STAR_COLS)
+def versioned_star_load(spark: SparkSession, base_dir: str, database: str | None = None,
+                        location: str | None = None) -> DataFrame:
+    """Star with display-login history and de-duplicated facts, loaded into the
+    warehouse tables over the stored dimension rows; the facts joined back to
+    natural values.  Days that are loaded already are left alone."""
+    database = database or f"star_{uuid.uuid4().hex[:8]}"
+    location = location or new_run_dir(spark, "versioned_star")
+    create_warehouse(spark, base_dir, database=database, location=location)
+    dated.load_days(spark, database, location, dated.stage_events(activity_events(spark, base_dir)),
+                    event_kinds(spark, base_dir).select("name"))
+    return dated.dated_star(spark, database).select(*STAR_COLS)
 
 
 def load_actor_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
     The rebalance hint lets adaptive execution cut each partition's rows into
     tasks of the advisory size: a small day becomes one file, a large day
     several, and no day ends up in one oversized task."""
-    return df.hint("rebalance", *cols)
+    return df.hint("rebalance", *cols) if cols else df
 
 
 def append_partitioned(df: DataFrame, path: str, by: str = "day") -> None:

@@ -1,10 +1,7 @@
 """A warehouse folder: one Parquet table per subfolder.
 
-Insert-only tables (repos, events_dict, fact_events, documents) grow by
-appends.  The versioned actor table is rewritten on each load, so it is kept
-as numbered versions ``actors/v=<n>`` and the current version is the
-highest number recorded in the load log; a load that stops before it records
-its version leaves the previous one current.
+Its tables grow by appends.  A load log records the days of each load and the
+last fact id it gave.
 """
 
 from __future__ import annotations
@@ -65,11 +62,6 @@ class Warehouse:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.read(LOG, LOG_SCHEMA)
 
-    def loaded_dates(self, table: str) -> DataFrame:
-        """Load dates already applied to ``table``."""
-        return (self._log().filter(F.col("table_name") == table)
-                    .select("load_date").distinct())
-
     def _versions(self) -> list:
         """(table, load_seq, load_date) rows of the log: a few per load, kept
         in memory until the log changes."""
@@ -82,10 +74,6 @@ class Warehouse:
         seqs = [seq for name, seq, _ in self._versions() if name == table]
         return max(seqs) if seqs else None
 
-    def loaded_date_set(self, table: str) -> set:
-        """Load dates already applied to ``table``, from the cached log."""
-        return {d for name, _, d in self._versions() if name == table and d is not None}
-
     def record(self, table: str, seq: int, dates: DataFrame) -> None:
         rows = dates.select(F.lit(seq).cast("bigint").alias("load_seq"),
                             F.lit(table).alias("table_name"),
@@ -93,27 +81,3 @@ class Warehouse:
         rows = rows.unionByName(self.spark.createDataFrame([(seq, table, None)], LOG_SCHEMA))
         self.append(LOG, rows)
         self._log_rows = None
-
-    # ---------------------------------------------------------------- versions
-
-    def read_versioned(self, table: str) -> DataFrame:
-        seq = self.current_version(table)
-        return self.spark.read.parquet(f"{self.path(table)}/v={seq}")
-
-    def stage_version(self, table: str, df: DataFrame) -> tuple[int, DataFrame]:
-        """Write ``df`` as the next version of ``table`` without making it
-        current; returns its number and the written rows for checking."""
-        seq = (self.current_version(table) or 0) + 1
-        path = f"{self.path(table)}/v={seq}"
-        df.write.mode("overwrite").parquet(path)
-        return seq, self.spark.read.parquet(path)
-
-    def commit_version(self, table: str, seq: int, dates: DataFrame) -> None:
-        """Make a staged version current by recording it in the load log."""
-        self.record(table, seq, dates)
-
-    def write_version(self, table: str, df: DataFrame, dates: DataFrame) -> int:
-        """Store ``df`` as the next version of ``table`` and record it."""
-        seq, _ = self.stage_version(table, df)
-        self.commit_version(table, seq, dates)
-        return seq
