@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("activity_events", "archive_lines", "fetch_log", "event_kinds", "load_requests",
+TABLES = ("activity_events", "archive_lines", "archive_redeliveries", "fetch_log", "event_kinds", "load_requests",
           "actor_dim_prior", "repo_dim_prior", "events")
 
 
