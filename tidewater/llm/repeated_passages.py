@@ -15,9 +15,12 @@ stands right after an equal one starts earlier too.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,13 @@ LENGTH = 100
 RUN = 20
 # Stretches resolved by one task.
 PER_TASK = 4_000
-STRETCHES = "array<struct<key:bigint,start:int,stop:int,again:boolean>>"
+# Bytes of a text searched at once, and rows passed on together.
+SLICE, ROWS = 1 << 18, 50_000
+# A stretch is stored as one number: where it starts, and its length in the lower bits.
+LENGTH_BITS = 9
+IDS = "doc_id bigint, text_key bigint"
+KEYED = f"{IDS}, key bigint, place bigint, again boolean"
+PIECES = f"{IDS}, key bigint, start bigint, stop bigint, piece binary"
 RESULT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
@@ -57,17 +66,23 @@ def window_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return runs[at].astype(np.int64), at
 
 
-def stretches(text: bytes) -> list[tuple[int, int, int, bool]]:
-    """(key, first window, end of the last window, whether the text has the key
-    again) for each shared anchor."""
-    if len(text) < LENGTH:
-        return []
-    keys, anchors = window_anchors(text)
-    cuts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-    ends = np.r_[cuts[1:], len(keys)]
-    _, which, counts = np.unique(keys[cuts], return_inverse=True, return_counts=True)
-    return list(zip(keys[cuts].tolist(), cuts.tolist(), (ends + LENGTH - 1).tolist(),
-                    (counts[which] > 1).tolist()))
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, place and number of occurrences in the text of each shared anchor.
+
+    Long texts are searched in slices; a stretch that two slices share is two.
+    """
+    keys, starts, ends = [], [], []
+    for at in range(0, max(len(text) - LENGTH + 1, 0), SLICE):
+        own, anchors = window_anchors(text[at:at + SLICE + LENGTH - 1])
+        cuts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+        keys.append(own[cuts])
+        starts.append(cuts + at)
+        ends.append(np.r_[cuts[1:], len(own)] + at + LENGTH - 1)
+    if not keys:
+        return (np.zeros(0, dtype=np.int64),) * 3
+    key, start, end = map(np.concatenate, (keys, starts, ends))
+    _, which, counts = np.unique(key, return_inverse=True, return_counts=True)
+    return key, start << LENGTH_BITS | end - start, counts[which]
 
 
 def repeats(texts: list[bytes]) -> list[np.ndarray]:
@@ -103,20 +118,61 @@ def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["doc_id", "text_key", "start", "stop"])
 
 
-def _stretches(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"key": k, "start": a, "stop": b, "again": c} for k, a, b, c in stretches(t.encode())]
-                      for t in texts])
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows KEYED of each text; a few texts are held at a time."""
+    names, found, rows = [c.split()[0] for c in KEYED.split(", ")], [], 0
+
+    def joined() -> pa.RecordBatch:
+        key, place, times = (np.concatenate(x) for x in list(zip(*found))[2:])
+        sizes = [len(x[2]) for x in found]
+        ids, texts = (np.repeat(np.array([x[i] for x in found], dtype=np.int64), sizes) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, texts, key, place, times > 1)], names)
+
+    for batch in batches:
+        for doc_id, text_key, text in zip(*(batch[c] for c in ("doc_id", "text_key", "text"))):
+            own = stretches(text.as_py().encode())
+            found.append((doc_id.as_py(), text_key.as_py(), *own))
+            rows += len(own[0])
+            if rows >= ROWS:
+                yield joined()
+                found, rows = [], 0
+    if found:
+        yield joined()
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows PIECES: the bytes of each text's stretches."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("key", pa.int64()),
+                        ("start", pa.int64()), ("stop", pa.int64()), ("piece", pa.binary())])
+    found = []
+    for batch in batches:
+        for doc_id, text_key, packed, places in zip(*(batch[c] for c in ("doc_id", "text_key", "packed", "places"))):
+            data, ids = unpacked(packed.as_py()), (doc_id.as_py(), text_key.as_py())
+            for p in places.as_py():
+                start = p["place"] >> LENGTH_BITS
+                stop = start + (p["place"] & (1 << LENGTH_BITS) - 1)
+                found.append((*ids, p["key"], start, stop, data[start:stop]))
+            if len(found) >= ROWS:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
+                found = []
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
+
+
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts: they are shuffled twice."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array((pack(text.as_py().encode()) for text in texts), pa.binary())
 
 
-def _pieces(texts: pd.Series, places: pd.Series) -> pd.Series:
-    return pd.Series([[data[p["start"]:p["stop"]] for p in own]
-                      for data, own in zip(map(str.encode, texts), places)])
+def unpacked(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     found = []
     for text, own in zip(texts, spans):
-        data, kept, removed, count, at = text.encode(), hashlib.sha256(), 0, 0, -1
+        data, kept, removed, count, at = unpacked(text), hashlib.sha256(), 0, 0, -1
         for start, stop in sorted((s["start"], s["stop"]) for s in (own if own is not None else [])):
             if start > at:
                 kept.update(data[max(at, 0):start])
@@ -137,14 +193,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document and get equal results.  A null id comes before all others.  Other
     columns are ignored.
     """
-    find, cut, measure = (F.pandas_udf(f, kind) for f, kind in (
-        (_stretches, STRETCHES), (_pieces, "array<binary>"), (_without, RESULT)))
+    pack, measure = F.arrow_udf(_packed, "binary"), F.pandas_udf(_without, RESULT)
     ids = ["doc_id", "text_key"]
     first = F.lit(-(1 << 63)).cast("bigint")
     texts = (docs.select(F.coalesce("doc_id", first).alias("doc_id"), text_or_empty().alias("text"))
                  .withColumn("text_key", F.xxhash64("text")))
-    keyed = stored(texts.select(*ids, F.explode(find("text")).alias("s"))
-                        .select(*ids, "s.*"), "passage-keys")
+    packed = texts.select(*ids, pack("text").alias("packed"))
+    keyed = stored(texts.mapInArrow(_keyed, KEYED), "passage-keys")
     # Copies of a whole text go as a whole; only their first one is searched.
     digests = stored(texts.select(*ids, F.octet_length("text").alias("size"),
                                   F.sha2("text", 256).alias("digest")).distinct(), "passage-texts")
@@ -155,21 +210,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                       F.max("again").alias("again"))
                   .filter("low < high or again").select("key"))
     places = (keyed.drop("again").join(again, "key").groupBy(*ids)
-                   .agg(F.collect_set(F.struct("start", "stop", "key")).alias("places"))
+                   .agg(F.collect_set(F.struct("place", "key")).alias("places"))
                    .join(copies.select(*ids, F.lit(True).alias("copied")), ids, "left")
                    .filter("copied is null").drop("copied"))
-    pieces = stored(texts.join(places.hint("merge"), ids).dropDuplicates(ids)
-                    .select(*ids, F.explode(F.arrays_zip("places", cut("text", "places")
-                                                         .alias("piece"))).alias("p"))
-                    .select(*ids, "p.places.key", "p.places.start", "p.places.stop", "p.piece",
-                            F.xxhash64("p.piece").alias("piece_key")), "passage-pieces")
+    pieces = stored(packed.join(places.hint("merge"), ids).dropDuplicates(ids)
+                          .mapInArrow(_pieces, PIECES).withColumn("piece_key", F.xxhash64("piece")),
+                    "passage-pieces")
     # Copies of a whole stretch are combined before the shuffle.
     origins = stored(pieces.groupBy("key", "piece_key", "piece")
                            .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
                            .select("key", "piece_key", "piece", "o.*"), "passage-origins")
     tasks = origins.count() // PER_TASK + 1
     partly = (origins.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).groupBy("task")
-                     .applyInPandas(_resolve, "doc_id bigint, text_key bigint, start bigint, stop bigint"))
+                     .applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"))
     origin = origins.select("key", "piece_key", F.struct(*ids, "start").alias("origin"))
     wholly = (pieces.select(*ids, "key", "start", "stop", "piece_key")
                     .join(origin, ["key", "piece_key"])
@@ -179,9 +232,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          .select(*ids, F.lit(0).cast("bigint"), F.col("size").cast("bigint")))
     spans = (partly.union(wholly).union(whole_texts).groupBy(*ids)
                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    return (texts.join(spans.hint("merge"), ids, "left")
-                 .select(F.nullif("doc_id", first).alias("doc_id"),
-                         measure("text", "spans").alias("r")).select("doc_id", "r.*"))
+    return (packed.join(spans.hint("merge"), ids, "left")
+                  .select(F.nullif("doc_id", first).alias("doc_id"),
+                          measure("packed", "spans").alias("r")).select("doc_id", "r.*"))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
