@@ -199,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = (docs.select(F.coalesce("doc_id", first).alias("doc_id"), text_or_empty().alias("text"))
                  .withColumn("text_key", F.xxhash64("text")))
     packed = texts.select(*ids, pack("text").alias("packed"))
-    keyed = stored(texts.mapInArrow(_keyed, KEYED), "passage-keys")
+    keyed = stored(texts.mapInArrow(_keyed, KEYED), "passage-keys", "zstd")
     # Copies of a whole text go as a whole; only their first one is searched.
     digests = stored(texts.select(*ids, F.octet_length("text").alias("size"),
                                   F.sha2("text", 256).alias("digest")).distinct(), "passage-texts")
@@ -215,11 +215,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                    .filter("copied is null").drop("copied"))
     pieces = stored(packed.join(places.hint("merge"), ids).dropDuplicates(ids)
                           .mapInArrow(_pieces, PIECES).withColumn("piece_key", F.xxhash64("piece")),
-                    "passage-pieces")
+                    "passage-pieces", "zstd")
     # Copies of a whole stretch are combined before the shuffle.
     origins = stored(pieces.groupBy("key", "piece_key", "piece")
                            .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
-                           .select("key", "piece_key", "piece", "o.*"), "passage-origins")
+                           .select("key", "piece_key", "piece", "o.*"), "passage-origins", "zstd")
     tasks = origins.count() // PER_TASK + 1
     partly = (origins.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).groupBy("task")
                      .applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"))
