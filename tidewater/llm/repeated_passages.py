@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import corpus_table, stored, text_or_empty
+from tidewater.llm.tables import corpus_table, release_shuffles, stored, text_or_empty
 
 LENGTH = 100
 RUN = 20
@@ -34,8 +34,9 @@ PER_TASK = 4_000
 SLICE, ROWS = 1 << 18, 50_000
 # A stretch is stored as one number: where it starts, and its length in the lower bits.
 LENGTH_BITS = 9
-IDS = "doc_id bigint, text_key bigint"
-KEYED = f"{IDS}, key bigint, place bigint, again boolean"
+# The short key tells texts apart that share an id, the long one any two texts.
+IDS = "doc_id bigint, text_key int"
+KEYED = f"{IDS}, text_hash bigint, key bigint, place bigint, again boolean"
 PIECES = f"{IDS}, key bigint, start bigint, stop bigint, piece binary"
 RESULT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
@@ -123,15 +124,16 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, found, rows = [c.split()[0] for c in KEYED.split(", ")], [], 0
 
     def joined() -> pa.RecordBatch:
-        key, place, times = (np.concatenate(x) for x in list(zip(*found))[2:])
-        sizes = [len(x[2]) for x in found]
-        ids, texts = (np.repeat(np.array([x[i] for x in found], dtype=np.int64), sizes) for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, texts, key, place, times > 1)], names)
+        *ids, key, place, times = zip(*found)
+        ids = [np.repeat(np.array(x, dtype=kind), list(map(len, key)))
+               for x, kind in zip(ids, (np.int64, np.int32, np.int64))]
+        key, place, times = map(np.concatenate, (key, place, times))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (*ids, key, place, times > 1)], names)
 
     for batch in batches:
-        for doc_id, text_key, text in zip(*(batch[c] for c in ("doc_id", "text_key", "text"))):
+        for *ids, text in zip(*(batch[c] for c in ("doc_id", "text_key", "text_hash", "text"))):
             own = stretches(text.as_py().encode())
-            found.append((doc_id.as_py(), text_key.as_py(), *own))
+            found.append((*(x.as_py() for x in ids), *own))
             rows += len(own[0])
             if rows >= ROWS:
                 yield joined()
@@ -142,7 +144,7 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows PIECES: the bytes of each text's stretches."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("key", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("key", pa.int64()),
                         ("start", pa.int64()), ("stop", pa.int64()), ("piece", pa.binary())])
     found = []
     for batch in batches:
@@ -197,32 +199,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ids = ["doc_id", "text_key"]
     first = F.lit(-(1 << 63)).cast("bigint")
     texts = (docs.select(F.coalesce("doc_id", first).alias("doc_id"), text_or_empty().alias("text"))
-                 .withColumn("text_key", F.xxhash64("text")))
+                 .withColumn("text_key", F.hash("text")))
     packed = texts.select(*ids, pack("text").alias("packed"))
-    keyed = stored(texts.mapInArrow(_keyed, KEYED), "passage-keys", "zstd")
+    keyed = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_keyed, KEYED),
+                   "passage-keys", "zstd")
     # Copies of a whole text go as a whole; only their first one is searched.
     digests = stored(texts.select(*ids, F.octet_length("text").alias("size"),
                                   F.sha2("text", 256).alias("digest")).distinct(), "passage-texts")
     first_ids = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = (digests.join(first_ids, "digest").filter("doc_id > first_id")
                      .select(*ids, "size"))
-    again = (keyed.groupBy("key").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"),
-                                      F.max("again").alias("again"))
-                  .filter("low < high or again").select("key"))
-    places = (keyed.drop("again").join(again, "key").groupBy(*ids)
+    again = stored(keyed.groupBy("key").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
+                                            F.max("again").alias("again"))
+                        .filter("low < high or again").select("key"), "passage-repeated", "zstd")
+    release_shuffles(docs.sparkSession)
+    places = (keyed.select(*ids, "key", "place").join(again, "key").groupBy(*ids)
                    .agg(F.collect_set(F.struct("place", "key")).alias("places"))
                    .join(copies.select(*ids, F.lit(True).alias("copied")), ids, "left")
                    .filter("copied is null").drop("copied"))
     pieces = stored(packed.join(places.hint("merge"), ids).dropDuplicates(ids)
                           .mapInArrow(_pieces, PIECES).withColumn("piece_key", F.xxhash64("piece")),
                     "passage-pieces", "zstd")
+    release_shuffles(docs.sparkSession)
     # Copies of a whole stretch are combined before the shuffle.
     origins = stored(pieces.groupBy("key", "piece_key", "piece")
                            .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
                            .select("key", "piece_key", "piece", "o.*"), "passage-origins", "zstd")
+    release_shuffles(docs.sparkSession)
     tasks = origins.count() // PER_TASK + 1
-    partly = (origins.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).groupBy("task")
-                     .applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"))
+    partly = stored(origins.drop("piece_key").withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
+                           .groupBy("task").applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"),
+                    "passage-spans", "zstd")
+    release_shuffles(docs.sparkSession)
     origin = origins.select("key", "piece_key", F.struct(*ids, "start").alias("origin"))
     wholly = (pieces.select(*ids, "key", "start", "stop", "piece_key")
                     .join(origin, ["key", "piece_key"])
