@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import corpus_table, release_shuffles, stored, text_or_empty
+from tidewater.llm.tables import corpus_table, drop_stored, release_shuffles, stored, text_or_empty
 
 LENGTH = 100
 RUN = 20
@@ -220,6 +220,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     pieces = stored(packed.join(places.hint("merge"), ids).dropDuplicates(ids)
                           .mapInArrow(_pieces, PIECES).withColumn("piece_key", F.xxhash64("piece")),
                     "passage-pieces", "zstd")
+    drop_stored(keyed)
     release_shuffles(docs.sparkSession)
     # Copies of a whole stretch are combined before the shuffle.
     origins = stored(pieces.groupBy("key", "piece_key", "piece")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import new_run_dir
+from tidewater.sources.paths import remove_own_folder
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,12 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_stored(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` wrote in this run and no later step reads."""
+    for file in df.inputFiles()[:1]:
+        remove_own_folder(df.sparkSession, file.rpartition("/")[0])
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of steps that are over.
 
