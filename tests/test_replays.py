@@ -150,7 +150,7 @@ def test_streams_resume_after_stop(spark, small):
     assert rows(spark.read.schema("created_at string, actor_id string, actor_login string, "
                                   "repo_id string, repo_name string, type string")
                 .json(f"{out}/docs")) == expected_docs
-    assert rows(spark.read.parquet(f"{out}/dedup").select(*jobs.DEDUP_COLS)) == \
+    assert rows(jobs.passed_events(spark, f"{out}/dedup")) == \
         rows(streams.stream_event_dedup(spark, small))
     rollup = spark.read.parquet(f"{out}/roll/rollup").select(*incremental.ROLLUP_COLS)
     assert rows(rollup) == rows(streams.stream_repo_daily(spark, small))

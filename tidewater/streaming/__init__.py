@@ -5,6 +5,6 @@ lines, and keeps its progress in a checkpoint folder so that a stopped job
 resumes where it left off.  ``trigger(availableNow=True)`` processes what
 has arrived and stops; a long-running deployment uses a processing-time
 trigger instead.  No job uses a watermark: the archive delivers events up to
-days late and none may be dropped, so exact state is kept (de-duplication
-keys in the state store, or upserts into day-partitioned tables).
+days late and none may be dropped.  What was seen before lies in tables by day
+instead of streaming state, and a micro-batch reads only the days it touches.
 """
