@@ -160,6 +160,51 @@ def test_token_totals_follow_changes(spark):
     assert [tuple(r) for r in token_counts.totals(spark, store).collect()] == [("a", "en", "v1", 1, 12)]
 
 
+def test_new_versions_count_their_changes_only(spark, docs, none, monkeypatch):
+    store, folder = new_run_dir(spark, "test-versions"), vocabulary_folder(None)
+
+    def totals(rows):
+        want = defaultdict(lambda: [0, 0])
+        for _, text, lang, source, *_ in rows:
+            want[source, lang][0] += 1
+            want[source, lang][1] += len(encoder(folder).encode(text or ""))
+        return {(*key, *sums) for key, sums in want.items()}
+
+    def found():
+        return {(r.source, r.lang, r.documents, r.tokens) for r in token_counts.totals(spark, store).collect()}
+
+    token_counts.commit_version(docs, store, "1")
+    assert found() == totals(ROWS)
+    # One copy of a repeated row goes, one document is revised, one moves to another source,
+    # one is taken away, and a null text is repeated.
+    later = ROWS[:-1] + [ROWS[2]]
+    later[0] = (1, "Another text", *ROWS[0][2:])
+    later[3] = (4, "", "en", "c", 0, 0, 0)
+    del later[6]
+    revised = spark.createDataFrame(later, SCHEMA)
+    for _ in range(2):
+        token_counts.commit_version(revised, store, "2", earlier="1")
+        assert found() == totals(later)
+    sums = spark.read.parquet(f"{store}/batch=2")
+    assert {(r.source, r.lang): r.documents for r in sums.collect()} == {
+        ("a", "en"): -1, ("b", "en"): -1, ("c", "en"): 1, (None, "en"): -1, (None, None): 1}
+    token_counts.commit_version(none, store, "3", earlier="2")
+    assert found() == set()
+
+
+def test_stages_keep_columns_named_like_internal_ones(spark):
+    names = ["row", "col", "copies", "_copies", "_digest", "_verdict", "text_sha256", "keep_id", "score", "digest"]
+    rows = spark.createDataFrame([(i, f"text {i // 2} of some words", "en", "a") for i in (0, 1, 2, 2, 4)],
+                                 "doc_id bigint, text string, lang string, source string")
+    rows = rows.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    field = toxicity.fit_field(["you vile fool", "a fine day"] * 20, np.array([True, False] * 20))
+    for result in (toxicity.without_toxic(rows, field), exact_dedup.without_exact_duplicates(rows),
+                   near_duplicates.without_near_duplicates(rows), mixing.documents_of_mix(rows)):
+        assert result.columns == rows.columns
+        kept = result.collect()
+        assert kept and all(r[name] == f"{name}{r.doc_id}" for r in kept for name in names)
+
+
 def test_packing_keeps_every_token(docs, none):
     folder = vocabulary_folder(None)
     ids = {r[0]: np.array([*encoder(folder).encode(r[1] or "", allowed_special="all"), 0], "<u4")

@@ -108,12 +108,12 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     if repeated.isEmpty():
         return kept
-    digest = F.sha2(fold_ascii(text_or_empty()), 256)
-    again = (docs.withColumn("_digest", digest)
-                 .join(repeated.select(F.col("doc_id").alias("_id"),
-                                       F.col("text_sha256").alias("_digest")), "_digest")
-                 .filter(F.col("doc_id").eqNullSafe(F.col("_id")))
-                 .dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
+    # The whole row in one column, so that its names can't clash with ours.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id",
+                       F.sha2(fold_ascii(text_or_empty()), 256).alias("text_sha256"))
+    again = (rows.join(repeated, rows["doc_id"].eqNullSafe(repeated["doc_id"])
+                       & (rows["text_sha256"] == repeated["text_sha256"]), "left_semi")
+                 .dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))
     return _minus(kept, repeated).unionByName(again)
 
 

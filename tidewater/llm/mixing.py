@@ -174,10 +174,11 @@ def documents_of_mix(docs: DataFrame) -> DataFrame:
     Rows that agree in doc_id, source and size get the same number of copies.
     """
     keys = ["doc_id", "source", "size"]
-    copies = (mix_sources(docs).filter("copies > 0")
-              .groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("copies").alias("_copies")))
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc_id"])
-                      & docs["source"].eqNullSafe(copies["_source"]) & (size == copies["_size"]))
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-                .select(*docs.columns))
+    copies = mix_sources(docs).filter("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies"))
+    # The whole row in one column, so that its names can't clash with ours.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source",
+                       F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size"))
+    return (rows.join(copies, rows["doc_id"].eqNullSafe(copies["doc_id"])
+                      & rows["source"].eqNullSafe(copies["source"]) & (rows["size"] == copies["size"]))
+                .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+                .select("row.*"))

@@ -284,8 +284,7 @@ def score_documents(docs: DataFrame, field: Field, threshold: float = THRESHOLD)
 
 def without_toxic(docs: DataFrame, field: Field, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more, all columns kept."""
-    return (docs.withColumn("_verdict", toxicity(field, F.col("text")))
-                .filter(F.col("_verdict.score") < threshold).select(*docs.columns))
+    return docs.filter(toxicity(field, F.col("text"))["score"] < threshold)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
