@@ -2,15 +2,19 @@
 
 Toxic documents go, then exact copies and near copies; the rest is mixed to
 target weights and packed.  Each stage is written before the next one starts,
-so a restarted run can go on from the last stage that ended.
+so a run restarted with the same ``out_dir`` goes on after the last stage that ended.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import exact_dedup, mixing, near_duplicates, packing, toxicity
-from tidewater.llm.tables import corpus_table, stored
+from tidewater.llm.tables import corpus_table
+from tidewater.session import new_run_dir
+from tidewater.sources.paths import list_names, path_exists
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +47,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents below ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents below ``sf_dir``.
+
+    Each attempt at a stage has a folder of its own below ``out_dir`` (by default a new
+    one), and a stage with a complete attempt isn't repeated.
+    """
+    root = out_dir or new_run_dir(spark, "pipeline")
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    for place, (name, stage) in enumerate(STAGES):
+        folder = f"{root}/{place}-{name.replace(' ', '-')}"
+        attempts = list_names(spark, folder) if path_exists(spark, folder) else []
+        path = next((f"{folder}/{a}" for a in sorted(attempts) if path_exists(spark, f"{folder}/{a}/_SUCCESS")), None)
+        if not path:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
