@@ -8,14 +8,20 @@ suffixes are dealt out first.  Every window of ``LENGTH`` bytes is keyed by the
 smallest hash among its runs of ``RUN`` bytes; equal windows have equal keys,
 and neighbouring windows mostly share theirs, so each key stands for a stretch
 of text.  Stretches whose key occurs once can't repeat.  The others meet by
-key, where their windows are sorted, equal ones in text order.  A window that
-stands right after an equal one starts earlier too.
+key.  There a suffix array gives each window its longest previous factor: the
+nearest earlier positions on both sides in suffix order hold the longest match
+that starts earlier.  A window that matches in full goes.
+
+A key that very many different stretches share is too much for one task.  Its
+stretches are cut into sections of a few windows, keyed by the bytes that all
+windows of a section have in common, and if need be into single windows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +34,9 @@ from tidewater.llm.tables import corpus_table, drop_stored, release_shuffles, st
 
 LENGTH = 100
 RUN = 20
-# Stretches resolved by one task.
+# Stretches resolved by one task, and parts a stretch is cut into where a key has more.
 PER_TASK = 4_000
+SECTIONS = 9
 # Bytes of a text searched at once, and rows passed on together.
 SLICE, ROWS = 1 << 18, 50_000
 # A stretch is stored as one number: where it starts, and its length in the lower bits.
@@ -86,21 +93,37 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key, start << LENGTH_BITS | end - start, counts[which]
 
 
-def repeats(texts: list[bytes]) -> list[np.ndarray]:
-    """For each text, which of its windows start earlier too.
+def nearest_earlier(order: np.ndarray) -> np.ndarray:
+    """For each place in ``order``, the nearest place before it with a smaller number, or -1."""
+    near, numbers = np.arange(-1, len(order) - 1), np.r_[order, -1]
+    left = np.flatnonzero(numbers[near] > order)
+    while len(left):
+        # All that lies between a place and its candidate is larger than both.
+        near[left] = near[near[left]]
+        left = left[numbers[near[left]] > order[left]]
+    return near
+
+
+def previous_factors(texts: list[bytes]) -> list[np.ndarray]:
+    """For each window of each text, the longest match that starts earlier.
 
-    The texts come in corpus order.  Suffixes are cut at ``LENGTH`` bytes and
-    sorted with equal ones in text order, so a suffix with a previous factor
-    of that length stands right after an equal one.
+    The texts come in corpus order.  Suffixes are cut at ``LENGTH`` bytes, and so
+    are the matches; equal ones are sorted in text order.
     """
     suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(
         np.frombuffer(t, dtype=np.uint8), LENGTH) for t in texts])
     # Big-endian numbers of eight bytes sort like the bytes themselves.
     words = np.pad(suffixes, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
     order = np.lexsort(words.T[::-1])
-    again = np.zeros(len(order), dtype=bool)
-    again[order[1:]] = (words[order[1:]] == words[order[:-1]]).all(axis=1)
-    return np.split(again, np.cumsum([len(t) - LENGTH + 1 for t in texts])[:-1])
+    factors = np.zeros(len(order), dtype=np.int64)
+    for way in (order, order[::-1]):
+        near = nearest_earlier(way)
+        own, earlier = way[near >= 0], way[near[near >= 0]]
+        for at in range(0, len(own), ROWS):
+            some = own[at:at + ROWS]
+            same = suffixes[some] == suffixes[earlier[at:at + ROWS]]
+            factors[some] = np.maximum(factors[some], np.where(same.all(axis=1), LENGTH, same.argmin(axis=1)))
+    return np.split(factors, np.cumsum([len(t) - LENGTH + 1 for t in texts])[:-1])
 
 
 def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +134,8 @@ def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows["key"].duplicated(keep=False)].sort_values(["doc_id", "text_key", "start"])
     found = []
     if len(rows):
-        for row, again in zip(rows.itertuples(index=False), repeats(rows["piece"].tolist())):
+        for row, factors in zip(rows.itertuples(index=False), previous_factors(rows["piece"].tolist())):
+            again = factors >= LENGTH
             if again.any():
                 edges = np.flatnonzero(np.diff(np.r_[False, again, False].astype(np.int8)))
                 found += [(row.doc_id, row.text_key, row.start + a, row.start + b + LENGTH - 1)
@@ -142,10 +166,14 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined()
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows PIECES: the bytes of each text's stretches."""
+def _piece_rows(found: list[tuple]) -> pa.RecordBatch:
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("key", pa.int64()),
                         ("start", pa.int64()), ("stop", pa.int64()), ("piece", pa.binary())])
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows PIECES: the bytes of each text's stretches."""
     found = []
     for batch in batches:
         for doc_id, text_key, packed, places in zip(*(batch[c] for c in ("doc_id", "text_key", "packed", "places"))):
@@ -155,10 +183,39 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stop = start + (p["place"] & (1 << LENGTH_BITS) - 1)
                 found.append((*ids, p["key"], start, stop, data[start:stop]))
             if len(found) >= ROWS:
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
+                yield _piece_rows(found)
                 found = []
     if found:
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
+        yield _piece_rows(found)
+
+
+def sections(piece: bytes, width: int) -> Iterator[tuple[int, int, int]]:
+    """Key, start and stop of the sections of a stretch, each of up to ``width`` windows.
+
+    Windows are told apart by where their anchor lies in them, so equal ones fall
+    in sections with the same bytes in common, which make the key.
+    """
+    anchor, last = int(window_anchors(piece[:LENGTH])[1][0]), len(piece) - LENGTH
+    for number in range(anchor // width, -1 - (last - anchor) // width - 1, -1):
+        # The windows that start from ``low`` to ``high`` have their anchor equally far in.
+        high = anchor - number * width
+        low = high - width + 1
+        if high >= 0 and low <= last:
+            common = number.to_bytes(1, "big", signed=True) + piece[high:low + LENGTH]
+            key = int.from_bytes(hashlib.blake2b(common, digest_size=8).digest(), "big", signed=True)
+            yield key, max(low, 0), min(high, last) + LENGTH
+
+
+def _sections(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(doc_id, text_key, key, at + start, at + stop, piece[start:stop])
+                     for doc_id, text_key, at, piece in zip(
+                         *(batch[c].to_pylist() for c in ("doc_id", "text_key", "start", "piece")))
+                     for key, start, stop in sections(piece, width)]
+            if found:
+                yield _piece_rows(found)
+    return cut
 
 
 def _packed(texts: pa.Array) -> pa.Array:
@@ -186,6 +243,40 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=[c.split()[0] for c in RESULT.split(", ")])
 
 
+def _repeated_spans(pieces: DataFrame) -> DataFrame:
+    """Spans whose windows all start earlier too, among stored rows PIECES, which are deleted."""
+    spark, ids, found, width = pieces.sparkSession, ["doc_id", "text_key"], [], LENGTH - RUN + 1
+    while pieces:
+        # Copies of a whole stretch are combined before the shuffle.
+        origins = stored(pieces.groupBy("key", "piece_key", "piece")
+                               .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
+                               .select("key", "piece_key", "piece", "o.*"), "passage-origins", "zstd")
+        release_shuffles(spark)
+        origin = origins.select("key", "piece_key", F.struct(*ids, "start").alias("origin"))
+        wholly = (pieces.select(*ids, "key", "start", "stop", "piece_key")
+                        .join(origin, ["key", "piece_key"])
+                        .filter(F.struct(*ids, "start") != F.col("origin")).select(*ids, "start", "stop"))
+        found.append(stored(wholly, "passage-copies", "zstd"))
+        drop_stored(pieces)
+        release_shuffles(spark)
+        crowded = stored(origins.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                                .filter(F.col("n") > PER_TASK).select("key"), "passage-crowded")
+        split = not crowded.isEmpty()
+        apart = origins.join(crowded, "key", "left_anti") if split else origins
+        tasks = origins.count() // PER_TASK + 1
+        found.append(stored(apart.select(*ids, "key", "start", "piece")
+                                 .withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
+                                 .groupBy("task").applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"),
+                            "passage-spans", "zstd"))
+        width = -(-width // SECTIONS)
+        pieces = stored(origins.join(crowded, "key").mapInArrow(_sections(width), PIECES)
+                               .withColumn("piece_key", F.xxhash64("piece")),
+                        "passage-sections", "zstd") if split else None
+        drop_stored(origins)
+        release_shuffles(spark)
+    return reduce(DataFrame.union, found)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every document (doc_id, text) without repeated passages.
 
@@ -213,34 +304,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                             F.max("again").alias("again"))
                         .filter("low < high or again").select("key"), "passage-repeated", "zstd")
     release_shuffles(docs.sparkSession)
-    places = (keyed.select(*ids, "key", "place").join(again, "key").groupBy(*ids)
-                   .agg(F.collect_set(F.struct("place", "key")).alias("places"))
-                   .join(copies.select(*ids, F.lit(True).alias("copied")), ids, "left")
-                   .filter("copied is null").drop("copied"))
+    places = stored(keyed.select(*ids, "key", "place").join(again, "key").groupBy(*ids)
+                         .agg(F.collect_set(F.struct("place", "key")).alias("places"))
+                         .join(copies.select(*ids, F.lit(True).alias("copied")), ids, "left")
+                         .filter("copied is null").drop("copied"), "passage-places", "zstd")
+    drop_stored(keyed)
+    release_shuffles(docs.sparkSession)
     pieces = stored(packed.join(places.hint("merge"), ids).dropDuplicates(ids)
                           .mapInArrow(_pieces, PIECES).withColumn("piece_key", F.xxhash64("piece")),
                     "passage-pieces", "zstd")
-    drop_stored(keyed)
-    release_shuffles(docs.sparkSession)
-    # Copies of a whole stretch are combined before the shuffle.
-    origins = stored(pieces.groupBy("key", "piece_key", "piece")
-                           .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("o"))
-                           .select("key", "piece_key", "piece", "o.*"), "passage-origins", "zstd")
+    drop_stored(places)
     release_shuffles(docs.sparkSession)
-    tasks = origins.count() // PER_TASK + 1
-    partly = stored(origins.drop("piece_key").withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
-                           .groupBy("task").applyInPandas(_resolve, f"{IDS}, start bigint, stop bigint"),
-                    "passage-spans", "zstd")
-    release_shuffles(docs.sparkSession)
-    origin = origins.select("key", "piece_key", F.struct(*ids, "start").alias("origin"))
-    wholly = (pieces.select(*ids, "key", "start", "stop", "piece_key")
-                    .join(origin, ["key", "piece_key"])
-                    .filter(F.struct(*ids, "start") != F.col("origin"))
-                    .select(*ids, F.col("start").cast("bigint"), F.col("stop").cast("bigint")))
     whole_texts = (copies.filter(F.col("size") >= LENGTH)
                          .select(*ids, F.lit(0).cast("bigint"), F.col("size").cast("bigint")))
-    spans = (partly.union(wholly).union(whole_texts).groupBy(*ids)
-                   .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    spans = stored(_repeated_spans(pieces).union(whole_texts).groupBy(*ids)
+                   .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "passage-removed", "zstd")
+    release_shuffles(docs.sparkSession)
     return (packed.join(spans.hint("merge"), ids, "left")
                   .select(F.nullif("doc_id", first).alias("doc_id"),
                           measure("packed", "spans").alias("r")).select("doc_id", "r.*"))
