@@ -41,6 +41,8 @@ SECTIONS = 9
 SLICE, ROWS = 1 << 18, 50_000
 # A stretch is stored as one number: where it starts, and its length in the lower bits.
 LENGTH_BITS = 9
+# The least numbers of two to eight bytes.
+BYTE_STEPS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 # The short key tells texts apart that share an id, the long one any two texts.
 IDS = "doc_id bigint, text_key int"
 KEYED = f"{IDS}, text_hash bigint, key bigint, place bigint, again boolean"
@@ -110,20 +112,27 @@ def previous_factors(texts: list[bytes]) -> list[np.ndarray]:
     The texts come in corpus order.  Suffixes are cut at ``LENGTH`` bytes, and so
     are the matches; equal ones are sorted in text order.
     """
-    suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(
-        np.frombuffer(t, dtype=np.uint8), LENGTH) for t in texts])
-    # Big-endian numbers of eight bytes sort like the bytes themselves.
-    words = np.pad(suffixes, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    windows = sizes - LENGTH + 1
+    starts = np.arange(windows.sum()) + np.repeat(np.cumsum(sizes - windows) - sizes + windows, windows)
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
+    order = np.argsort(suffixes.view(f"S{LENGTH}").ravel(), kind="stable")
+    # The number that each eight bytes make, the first byte highest, finds where matches end.
+    numbers = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8").ravel().astype(np.uint64)
+    steps = [*range(0, LENGTH - 8, 8), LENGTH - 8]
     factors = np.zeros(len(order), dtype=np.int64)
     for way in (order, order[::-1]):
         near = nearest_earlier(way)
         own, earlier = way[near >= 0], way[near[near >= 0]]
-        for at in range(0, len(own), ROWS):
-            some = own[at:at + ROWS]
-            same = suffixes[some] == suffixes[earlier[at:at + ROWS]]
-            factors[some] = np.maximum(factors[some], np.where(same.all(axis=1), LENGTH, same.argmin(axis=1)))
-    return np.split(factors, np.cumsum([len(t) - LENGTH + 1 for t in texts])[:-1])
+        for step in steps:
+            apart = numbers[starts[own] + step] ^ numbers[starts[earlier] + step]
+            ends = apart > 0
+            match = step + 7 - np.searchsorted(BYTE_STEPS, apart[ends], side="right")
+            factors[own[ends]] = np.maximum(factors[own[ends]], match)
+            own, earlier = own[~ends], earlier[~ends]
+        factors[own] = LENGTH
+    return np.split(factors, np.cumsum(windows)[:-1])
 
 
 def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
