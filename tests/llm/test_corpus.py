@@ -236,6 +236,15 @@ def test_related_documents_share_a_shard(spark):
     assert homes.min() >= 500 and homes.mean() > 600
 
 
+def test_every_document_counts_when_shards_are_formed(spark):
+    # Made-up texts: 10 subjects of very different sizes.
+    texts = spark.range(8_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("subject "), F.floor(F.log2(F.col("id") + 1))).alias("text"))
+    pieces = packing.pack_documents(texts).toPandas()
+    sizes = pieces.groupby(pieces["sequence_id"] // 2 ** 32)["doc_id"].nunique()
+    assert len(sizes) == 6 and sizes.max() <= 1_334 + 5
+
+
 def test_copies_of_a_document_stay_apart(spark):
     # Made-up texts, each there twice under one id.
     rng = np.random.default_rng(13)

@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import corpus_table, stored, text_or_empty
@@ -31,13 +31,11 @@ SEPARATOR = 0
 SHARD_ROWS = 1_500
 # Documents that must share a term before shards are formed around it.
 SHARED_BY = SHARD_ROWS // 4
-# Sampled documents a shard, and at most in all, from which shards are cut.
-SAMPLED, MOST_SAMPLED = 50, 2_000_000
 KEY_TERMS, NO_TERM = 3, 0xFFFF
 QUERY_TERMS = 12
 # BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
-TOKENIZED = "shard bigint, likeness bigint, doc_tokens bigint, whole array<bigint>, rest binary"
+TOKENIZED = "doc_tokens bigint, whole array<bigint>, rest binary, terms binary"
 PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
          "sequence_id bigint, offset bigint")
 
@@ -169,52 +167,59 @@ def document_ids(folder: str, text: str) -> np.ndarray:
     return np.append(token_ids(folder, text), SEPARATOR).astype("<u4")
 
 
-def likeness(tokens: np.ndarray, places: np.ndarray, tie: int) -> int:
-    """A number that is close for token lists with the same rarest terms.
+def likeness(terms: np.ndarray, places: np.ndarray, tie: int) -> int:
+    """A number that is close for sets of terms with the same rarest ones.
 
     ``places`` has each term's place by rarity.  ``tie`` (16 bits) spreads
-    lists that agree in all terms of the key.
+    documents that agree in all terms of the key.
     """
-    rarest = np.sort(places[np.unique(tokens)])[:KEY_TERMS].tolist()
+    rarest = np.sort(places[terms])[:KEY_TERMS].tolist()
     key = 0
     for place in rarest + [NO_TERM] * (KEY_TERMS - len(rarest)):
         key = key << 16 | place
     return (key << 16 | int(tie)) >> 1
 
 
-def shard_bounds(docs: DataFrame, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """Places of terms by rarity, and the least likeness of each shard but the first.
+def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = np.zeros(1 << 16, dtype=np.int64)
+    for batch in batches:
+        held += np.bincount(np.frombuffer(b"".join(batch["terms"]), dtype="<u2"), minlength=1 << 16)
+    found = np.flatnonzero(held)
+    yield pd.DataFrame({"term": found, "held": held[found]})
 
-    Both come from a sample that depends on the rows alone, so reruns agree.
-    """
-    places, rows = np.full(1 << 16, NO_TERM), docs.count()
-    shards = rows // SHARD_ROWS + 1
-    if shards == 1:
-        return places, np.zeros(0, dtype=np.int64)
-    every = max(SHARD_ROWS // SAMPLED, rows // MOST_SAMPLED)
-
-    @F.pandas_udf("array<int>")
-    def terms(texts: pd.Series) -> pd.Series:
-        lists = (document_ids(folder, text) for text in texts)
-        return pd.Series([np.unique(x[len(x) // WINDOW * WINDOW:]).astype(np.int32) for x in lists])
 
-    @F.pandas_udf("bigint")
-    def keys(terms_: pd.Series, ties: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, places, tie) for x, tie in zip(terms_, ties)], dtype="int64")
-
-    sample = stored(docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
-                        .select(_tie().alias("tie"), terms(text_or_empty()).alias("terms")),
-                    "pack-sample")
-    held = (sample.select(F.explode("terms").alias("term")).groupBy("term").count()
-                  .filter(F.col("count") * every >= SHARED_BY).toPandas()
-                  .sort_values(["count", "term"]))
+def places_by_rarity(tokens: DataFrame) -> np.ndarray:
+    """Each term's place among those that enough documents share, the rarest first."""
+    held = (tokens.select("terms").mapInPandas(_count_terms, "term int, held bigint")
+                  .groupBy("term").agg(F.sum("held").alias("held")).filter(F.col("held") >= SHARED_BY)
+                  .toPandas().sort_values(["held", "term"]))
+    places = np.full(1 << 16, NO_TERM)
     places[held["term"].to_numpy(dtype=np.int64)] = np.arange(len(held))
-    found = np.sort(sample.select(keys("terms", "tie").alias("key")).toPandas()["key"].to_numpy())
-    return places, found[np.arange(1, shards) * len(found) // shards] if len(found) else found
+    return places
+
+
+def shard_bounds(keys: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first (likeness, row) of each shard but the first, in their order.
+
+    Every row is ranked, so shards are of one size, whatever the keys are.
+    """
+    size = -(-rows // (rows // SHARD_ROWS + 1))
+    ranges = stored(keys.repartitionByRange("likeness", "row")
+                        .withColumn("range", F.spark_partition_id()), "pack-ranks")
+    sizes = ranges.groupBy("range").count()
+    before = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("likeness", "row")) - 1
+    first = (ranges.withColumn("place", place).join(F.broadcast(before), "range")
+                   .filter((F.col("before") + F.col("place")) % size == 0)
+                   .select("likeness", "row").toPandas().sort_values(["likeness", "row"])[1:])
+    return first["likeness"].to_numpy(), first["row"].to_numpy()
 
 
-def _tie() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))
+def shard_of(key: int, row: int, bounds: tuple[np.ndarray, np.ndarray]) -> int:
+    """The number of shards that start after the first and not after (key, row)."""
+    likenesses, rows = bounds
+    low, high = np.searchsorted(likenesses, key), np.searchsorted(likenesses, key, side="right")
+    return int(low + np.searchsorted(rows[low:high], row, side="right"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -228,23 +233,43 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     folder = vocabulary_folder(tokenizer_dir)
 
-    places, bounds = shard_bounds(docs, folder)
-
     @F.pandas_udf(TOKENIZED)
-    def tokenized(texts: pd.Series, ties: pd.Series) -> pd.DataFrame:
+    def tokenized(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, tie in zip(texts, ties):
+        for text in texts:
             ids = document_ids(folder, text)
             cut = len(ids) // WINDOW * WINDOW
-            key = likeness(ids[cut:], places, tie)
-            rows.append((np.searchsorted(bounds, key, side="right"), key, len(ids),
-                         [crc32(ids[i:i + WINDOW].tobytes()) for i in range(0, cut, WINDOW)],
-                         ids[cut:].tobytes()))
+            rows.append((len(ids), [crc32(ids[i:i + WINDOW].tobytes()) for i in range(0, cut, WINDOW)],
+                         ids[cut:].tobytes(), np.unique(ids[cut:]).astype("<u2").tobytes()))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in TOKENIZED.split(", ")])
 
-    return (docs.select("doc_id", tokenized(text_or_empty(), _tie()).alias("t"))
-                .select("doc_id", "t.*")
-                .groupBy("shard").applyInPandas(_pack_shard, PIECE))
+    tokens = stored(docs.select("doc_id", tokenized(text_or_empty()).alias("t"))
+                        .select("doc_id", F.monotonically_increasing_id().alias("row"), "t.*"), "pack-tokens")
+    rows = tokens.count()
+    if rows < SHARD_ROWS:
+        places, bounds = np.full(1 << 16, NO_TERM), (np.zeros(0, dtype=np.int64),) * 2
+    else:
+        places = places_by_rarity(tokens)
+
+    @F.pandas_udf("bigint")
+    def keys(terms: pd.Series, ties: pd.Series) -> pd.Series:
+        return pd.Series([likeness(np.frombuffer(x, dtype="<u2"), places, tie)
+                          for x, tie in zip(terms, ties)], dtype="int64")
+
+    tie = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))
+    if rows >= SHARD_ROWS:
+        bounds = shard_bounds(tokens.select("row", keys("terms", tie).alias("likeness")), rows)
+
+    # One pass from terms to shards, as Spark holds a batch's tokens in memory during each.
+    @F.pandas_udf("likeness bigint, shard bigint")
+    def dealt(terms: pd.Series, ties: pd.Series, rows_: pd.Series) -> pd.DataFrame:
+        found = [likeness(np.frombuffer(x, dtype="<u2"), places, tie) for x, tie in zip(terms, ties)]
+        return pd.DataFrame({"likeness": found, "shard": [shard_of(*x, bounds) for x in zip(found, rows_)]},
+                            dtype="int64")
+
+    return (tokens.select("doc_id", "doc_tokens", "whole", "rest", dealt("terms", tie, "row").alias("d"))
+                  .select("doc_id", "doc_tokens", "whole", "rest", "d.*")
+                  .groupBy("shard").applyInPandas(_pack_shard, PIECE))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
