@@ -37,15 +37,17 @@ def _any_prefix(days: list[str]):
     return cond
 
 
-def staged_star_load(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def staged_star_load(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None,
+                     days_per_batch: int | None = None) -> DataFrame:
     """Insert-only star loaded through staging tables; the facts joined back to their
     members.  One scan deals the archive days into staging folders of their own,
-    and all of them are loaded from there together."""
+    and all of them are loaded from there together, or ``days_per_batch`` at a time."""
     wh = Warehouse(spark, warehouse_dir or new_run_dir(spark, "staged_star"))
     members = warehouse.actor_members(actor_dim_prior(spark, base_dir))
     star.create_star(wh, actors=members, repos=repo_dim_prior(spark, base_dir))
-    star.load_staged_batch(wh, activity_events(spark, base_dir), event_kinds(spark, base_dir).select("name"),
-                           on_unresolved="keep")
+    events, names = activity_events(spark, base_dir), event_kinds(spark, base_dir).select("name")
+    for batch in archive_day_batches(events, days_per_batch) if days_per_batch else [events]:
+        star.load_staged_batch(wh, batch, names, on_unresolved="keep")
     return star.staged_star(wh).select(*STAR_COLS)
 
 
