@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    exact_dedup, mixing, near_duplicates, packing, repeated_passages, sharding, token_counts,
+    exact_dedup, mixing, near_duplicates, packing, rare_words, repeated_passages, sharding, token_counts,
     toxicity, url_rules, vector_search,
 )
 from tidewater.llm.tokens import encoder, vocabulary_folder
@@ -245,6 +245,38 @@ def test_every_document_counts_when_shards_are_formed(spark):
     assert len(sizes) == 6 and sizes.max() <= 1_334 + 5
 
 
+def test_documents_with_a_rare_word_meet_in_a_large_corpus(spark):
+    # Made-up texts of common words; every two share one word that no other has.
+    rng = np.random.default_rng(17)
+    common, letters = ["".join(rng.choice(list("aeioubdfg"), 5)) for _ in range(99)], "klmnprstvz"
+    texts = [(i, " " + " ".join([*rng.choice(common, 40), "".join(letters[int(d)] for d in f"{i % 3_000:04}")]))
+             for i in range(6_000)]
+    pieces = packing.pack_documents(spark.createDataFrame(texts, "doc_id bigint, text string")).toPandas()
+    windows = pieces.groupby("doc_id")["sequence_id"].agg(set)
+    assert (pieces["sequence_id"] // 2 ** 32).nunique() > 3
+    assert all({w >> 32 for w in windows[i]} == {w >> 32 for w in windows[i + 3_000]} for i in range(3_000))
+    # A window may be full just before the second one.
+    assert np.mean([bool(windows[i] & windows[i + 3_000]) for i in range(3_000)]) > 0.98
+
+
+def test_every_document_is_grouped_with_one_of_its_nearest(spark):
+    # Made-up words of few letters, so that they are shared by chance.
+    rng, folder = np.random.default_rng(19), vocabulary_folder(None)
+    texts = ["".join(f" {''.join(rng.choice(list('abcde'), 4))}" for _ in range(rng.integers(1, 12)))
+             for _ in range(900)]
+    words = [{*text.split(), "the end"} for text in texts]
+    held = Counter(word for found in words for word in found)
+    rows = [(i, bytearray(packing.document_ids(folder, text).tobytes())) for i, text in enumerate(texts)]
+    tokens = spark.createDataFrame(rows, "document bigint, rest binary").repartition(5)
+    # The number of rows only sets how many parts the index has.
+    groups = rare_words.rare_word_groups(tokens, 40_000, folder).toPandas().set_index("document")
+    assert len(groups) == len(texts)
+    for i, found in enumerate(words):
+        rarest = {w for w in found if held[w] == min(held[x] for x in found if held[x] > 1)}
+        mates = groups.index[groups["home"] == groups["home"][i]]
+        assert any(rarest & words[j] for j in mates if j != i)
+
+
 def test_copies_of_a_document_stay_apart(spark):
     # Made-up texts, each there twice under one id.
     rng = np.random.default_rng(13)

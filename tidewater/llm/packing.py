@@ -1,12 +1,14 @@
 """Packing documents into training sequences with related neighbours.
 
 Every document becomes token ids and a closing separator.  Whole windows are
-cut from long documents at once; what remains of each is packed.  Remainders
-are dealt into shards by the rarest terms that enough documents share, so that
-related ones meet however large the corpus is; a full shard is split by the
-next rarest term.  Each shard gets an inverted index scored by BM25.
-A seed's rarest tokens are looked up there, and its best unused neighbours
-fill the seed's window; copies of a document stay in different windows.
+cut from long documents at once; what remains of each is packed.  The whole
+corpus is searched for the documents that share each one's rarest word, and
+those are packed together.  What room they leave is filled from their shard:
+groups lie in the order of the rarest terms that many documents share, and a
+shard is a stretch of that order which separates no document from its nearest.
+Each shard gets an inverted index scored by BM25.  A seed's rarest tokens are
+looked up there, and its best unused neighbours fill the seed's window, each
+with its own group; copies of a document stay in different windows.
 The last neighbour is cut where the window is full; its rest becomes the next
 seed.  The few tokens left at the end of a shard form sequences whose lengths
 are powers of two, so nothing is padded.
@@ -23,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import corpus_table, stored, text_or_empty
+from tidewater.llm.rare_words import rare_word_groups
+from tidewater.llm.tables import corpus_table, release_shuffles, stored, text_or_empty
 from tidewater.llm.tokens import token_ids, vocabulary_folder
 
 WINDOW = 1_024
@@ -79,16 +82,22 @@ class NeighbourIndex:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def fill_windows(lists: list[np.ndarray], documents: np.ndarray,
+def fill_windows(lists: list[np.ndarray], documents: np.ndarray, homes: np.ndarray,
                  window: int = WINDOW) -> Iterator[list[tuple]]:
     """Sequences of (list number, start, end) pieces, each exactly full.
 
-    ``documents`` has the number of each list's document.  Copies of one
+    ``documents`` has the number of each list's document, ``homes`` that of its
+    group; lists of a group follow each other.  A list's group comes before the
+    other neighbours.  Copies of one
     document never share a window, so one is short where only copies of its
     own documents are left.
     """
     index, following = NeighbourIndex(lists, documents), 0
     seed, start = None, 0
+
+    def group(member: int) -> range:
+        return range(np.searchsorted(homes, homes[member]), np.searchsorted(homes, homes[member], side="right"))
+
     while True:
         while following < len(lists) and not index.unused[following]:
             following += 1
@@ -99,8 +108,8 @@ def fill_windows(lists: list[np.ndarray], documents: np.ndarray,
             index.unused[seed] = False
         pieces, room = [(seed, start, len(lists[seed]))], window - len(lists[seed]) + start
         held = {documents[seed]}
-        waiting = chain(index.neighbours(lists[seed][start:]), range(following, len(lists)))
-        seed = None
+        waiting = chain(group(seed), index.neighbours(lists[seed][start:]), range(following, len(lists)))
+        home, seed = homes[seed], None
         while room:
             nearest = next((int(i) for i in waiting
                             if index.unused[i] and documents[i] not in held), None)
@@ -113,6 +122,8 @@ def fill_windows(lists: list[np.ndarray], documents: np.ndarray,
             room -= taken
             if taken < len(lists[nearest]):
                 seed, start = nearest, taken
+            elif homes[nearest] != home:
+                home, waiting = homes[nearest], chain(group(nearest), waiting)
         yield pieces
 
 
@@ -135,7 +146,7 @@ def split_last(pieces: list[tuple], window: int = WINDOW) -> Iterator[list[tuple
 
 
 def _pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["likeness", "doc_id", "doc_tokens"]).reset_index(drop=True)
+    rows = rows.sort_values("place").reset_index(drop=True)
     lists = [np.frombuffer(x, dtype="<u4") for x in rows["rest"]]
     ids = [None if pd.isna(x) else int(x) for x in rows["doc_id"]]
     sizes = rows["doc_tokens"].tolist()
@@ -150,7 +161,9 @@ def _pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         numbers = {}
         documents = np.array([numbers.setdefault((ids[i], i if ids[i] is None else 0), len(numbers))
                               for i in filled])
-        for pieces in fill_windows([lists[i] for i in filled], documents):
+        homes = rows["home"].to_numpy()[filled]
+        homes = np.cumsum(np.append(0, homes[1:] != homes[:-1]))
+        for pieces in fill_windows([lists[i] for i in filled], documents, homes):
             for part in split_last(pieces):
                 offset = 0
                 for number, start, end in part:
@@ -198,28 +211,41 @@ def places_by_rarity(tokens: DataFrame) -> np.ndarray:
     return places
 
 
-def shard_bounds(keys: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first (likeness, row) of each shard but the first, in their order.
+def deal_groups(keys: DataFrame, rows: int) -> DataFrame:
+    """The shard of each row, with its home and its place in the order of all rows.
 
-    Every row is ranked, so shards are of one size, whatever the keys are.
+    ``keys`` has row, document, likeness, home and anchor.  Shards are of one
+    size, but for the few rows by which a limit moves so that every document
+    keeps another one of its group, and all that share its anchor.
     """
-    size = -(-rows // (rows // SHARD_ROWS + 1))
-    ranges = stored(keys.repartitionByRange("likeness", "row")
-                        .withColumn("range", F.spark_partition_id()), "pack-ranks")
+    size = max(1, -(-rows // (rows // SHARD_ROWS + 1)))
+    together = keys.withColumn("likeness", F.min("likeness").over(Window.partitionBy("home")))
+    ranges = stored(together.repartitionByRange("likeness", "home")
+                            .withColumn("range", F.spark_partition_id()), "pack-ranks")
     sizes = ranges.groupBy("range").count()
     before = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("likeness", "row")) - 1
-    first = (ranges.withColumn("place", place).join(F.broadcast(before), "range")
-                   .filter((F.col("before") + F.col("place")) % size == 0)
-                   .select("likeness", "row").toPandas().sort_values(["likeness", "row"])[1:])
-    return first["likeness"].to_numpy(), first["row"].to_numpy()
+    order = ["likeness", "home", "anchor", "document", "row"]
+    group = Window.partitionBy("range", "likeness", "home")
+    earlier = F.lag("anchor").over(group.orderBy(*order[2:]))
+    first, last = F.min("anchor").over(group), F.max("anchor").over(group)
+    # A limit may lie before a group, or between anchors with two of them on either side.  Rows
+    # that repeat one document may also be divided, where they would overfill a shard.
+    repeated = F.row_number().over(Window.partitionBy("range", "likeness", "home", "document").orderBy("row")) > size
+    limit = (earlier.isNull() | repeated
+             | ((earlier != first) & (earlier != F.col("anchor")) & (F.col("anchor") != last)))
+    placed = stored(ranges.withColumn("limit", limit)
+                          .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1)
+                          .join(F.broadcast(before), "range")
+                          .select("row", "home", "limit", (F.col("before") + F.col("place")).alias("place")),
+                    "pack-places")
+    limits = np.sort(placed.filter("limit").groupBy(F.floor(F.col("place") / size)).agg(F.min("place").alias("place"))
+                           .toPandas()["place"].to_numpy(dtype=np.int64))[1:]
 
+    @F.pandas_udf("bigint")
+    def shard(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits, places, side="right"))
 
-def shard_of(key: int, row: int, bounds: tuple[np.ndarray, np.ndarray]) -> int:
-    """The number of shards that start after the first and not after (key, row)."""
-    likenesses, rows = bounds
-    low, high = np.searchsorted(likenesses, key), np.searchsorted(likenesses, key, side="right")
-    return int(low + np.searchsorted(rows[low:high], row, side="right"))
+    return placed.select("row", "home", "place", shard("place").alias("shard"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -245,11 +271,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     tokens = stored(docs.select("doc_id", tokenized(text_or_empty()).alias("t"))
                         .select("doc_id", F.monotonically_increasing_id().alias("row"), "t.*"), "pack-tokens")
+    tokens = tokens.withColumn("document", F.coalesce("doc_id", F.xxhash64("row")))
     rows = tokens.count()
-    if rows < SHARD_ROWS:
-        places, bounds = np.full(1 << 16, NO_TERM), (np.zeros(0, dtype=np.int64),) * 2
-    else:
-        places = places_by_rarity(tokens)
+    places = places_by_rarity(tokens)
 
     @F.pandas_udf("bigint")
     def keys(terms: pd.Series, ties: pd.Series) -> pd.Series:
@@ -257,18 +281,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
                           for x, tie in zip(terms, ties)], dtype="int64")
 
     tie = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))
-    if rows >= SHARD_ROWS:
-        bounds = shard_bounds(tokens.select("row", keys("terms", tie).alias("likeness")), rows)
-
-    # One pass from terms to shards, as Spark holds a batch's tokens in memory during each.
-    @F.pandas_udf("likeness bigint, shard bigint")
-    def dealt(terms: pd.Series, ties: pd.Series, rows_: pd.Series) -> pd.DataFrame:
-        found = [likeness(np.frombuffer(x, dtype="<u2"), places, tie) for x, tie in zip(terms, ties)]
-        return pd.DataFrame({"likeness": found, "shard": [shard_of(*x, bounds) for x in zip(found, rows_)]},
-                            dtype="int64")
-
-    return (tokens.select("doc_id", "doc_tokens", "whole", "rest", dealt("terms", tie, "row").alias("d"))
-                  .select("doc_id", "doc_tokens", "whole", "rest", "d.*")
+    groups = rare_word_groups(tokens, rows, folder)
+    shards = deal_groups(tokens.select("row", "document", keys("terms", tie).alias("likeness"))
+                               .join(groups, "document", "left")
+                               .withColumns({c: F.coalesce(c, "document") for c in ("home", "anchor")}), rows)
+    release_shuffles(docs.sparkSession)
+    return (tokens.select("row", "doc_id", "doc_tokens", "whole", "rest").join(shards, "row").drop("row")
                   .groupBy("shard").applyInPandas(_pack_shard, PIECE))
 
 
