@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,7 +267,7 @@ def test_every_document_is_grouped_with_one_of_its_nearest(spark):
              for _ in range(900)]
     words = [{*text.split(), "the end"} for text in texts]
     held = Counter(word for found in words for word in found)
-    rows = [(i, bytearray(packing.document_ids(folder, text).tobytes())) for i, text in enumerate(texts)]
+    rows = [(i, bytearray(ids.tobytes())) for i, ids in enumerate(packing.document_ids(folder, pd.Series(texts)))]
     tokens = spark.createDataFrame(rows, "document bigint, rest binary").repartition(5)
     # The number of rows only sets how many parts the index has.
     groups = rare_words.rare_word_groups(tokens, 40_000, folder).toPandas().set_index("document")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.rare_words import rare_word_groups
 from tidewater.llm.tables import corpus_table, release_shuffles, stored, text_or_empty
-from tidewater.llm.tokens import token_ids, vocabulary_folder
+from tidewater.llm.tokens import ids_of_texts, vocabulary_folder
 
 WINDOW = 1_024
 SEPARATOR = 0
@@ -43,6 +43,14 @@ PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
          "sequence_id bigint, offset bigint")
 
 
+def distinct(tokens: np.ndarray) -> np.ndarray:
+    """Ascending; for short lists much faster than hashing them."""
+    tokens = np.sort(tokens)
+    new = np.ones(len(tokens), dtype=bool)
+    new[1:] = tokens[1:] != tokens[:-1]
+    return tokens[new]
+
+
 class NeighbourIndex:
     """An inverted index over token lists; hands out each list until removed.
 
@@ -70,7 +78,7 @@ class NeighbourIndex:
 
     def neighbours(self, tokens: np.ndarray) -> np.ndarray:
         """Unused lists that share one of the rarest of ``tokens``, best first."""
-        at = np.searchsorted(self.terms, np.unique(tokens))
+        at = np.searchsorted(self.terms, distinct(tokens))
         at = at[self.held[at] > 1]
         at = at[np.argsort(-self.rarity[at], kind="stable")[:QUERY_TERMS]]
         if not len(at):
@@ -176,8 +184,9 @@ def _pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         {"doc_id": "Int64"})
 
 
-def document_ids(folder: str, text: str) -> np.ndarray:
-    return np.append(token_ids(folder, text), SEPARATOR).astype("<u4")
+def document_ids(folder: str, texts: pd.Series) -> Iterator[np.ndarray]:
+    for ids in ids_of_texts(folder, texts):
+        yield np.append(ids, SEPARATOR).astype("<u4")
 
 
 def likeness(terms: np.ndarray, places: np.ndarray, tie: int) -> int:
@@ -262,11 +271,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     @F.pandas_udf(TOKENIZED)
     def tokenized(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
-            ids = document_ids(folder, text)
+        for ids in document_ids(folder, texts):
             cut = len(ids) // WINDOW * WINDOW
             rows.append((len(ids), [crc32(ids[i:i + WINDOW].tobytes()) for i in range(0, cut, WINDOW)],
-                         ids[cut:].tobytes(), np.unique(ids[cut:]).astype("<u2").tobytes()))
+                         ids[cut:].tobytes(), distinct(ids[cut:].astype("<u2")).tobytes()))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in TOKENIZED.split(", ")])
 
     tokens = stored(docs.select("doc_id", tokenized(text_or_empty()).alias("t"))

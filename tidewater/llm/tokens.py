@@ -6,10 +6,13 @@ import base64
 import functools
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -17,6 +20,10 @@ VOCABULARY = "byte_bpe_50k"
 END_OF_TEXT = "<|endoftext|>"
 # How a text is split before pairs are merged.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts without wide gaps.  It never looks ahead, which halves the time for a text.
+NARROW_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+# Three white-space characters in a row, or two at an end: that of the text or, maybe, one before a marker.
+WIDE_GAP = r"[\pZ\x09-\x0D\x{85}]{2}(?:[\pZ\x09-\x0D\x{85}<]|\z)"
 
 
 def vocabulary_folder(folder: str | None) -> str:
@@ -56,6 +63,14 @@ def token_ids(folder: str, text: str, vocabulary: str = VOCABULARY) -> np.ndarra
         return np.concatenate([*found, encode(text[at:])])
 
 
+def ids_of_texts(folder: str, texts: pd.Series) -> Iterator[np.ndarray]:
+    """The ids of each text, as ``token_ids`` gives them."""
+    wide = pc.match_substring_regex(pa.array(texts, pa.large_string()), WIDE_GAP).to_numpy(zero_copy_only=False)
+    encode = encoder(folder, split=NARROW_SPLIT).encode_to_numpy
+    for text, slow in zip(texts, wide):
+        yield token_ids(folder, text) if slow else encode(text, allowed_special="all")
+
+
 # Vocabulary of lower-case words; white space only separates them.
 WORD_VOCABULARY = "word_bpe_49k"
 # How it splits lower-case text of these letters before pairs are merged.
