@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -278,6 +279,34 @@ def test_every_document_is_grouped_with_one_of_its_nearest(spark):
         assert any(rarest & words[j] for j in mates if j != i)
 
 
+def test_words_of_a_large_batch_take_little_memory():
+    rng, folder = np.random.default_rng(23), vocabulary_folder(None)
+    ids = rng.integers(0, 50_000, (4_000, 500), dtype="<u4")
+    batch = pd.DataFrame({"document": range(4_000), "rest": [x.tobytes() for x in ids]})
+    rare_words.words_by_part(folder, batch[:1], 3)
+    tracemalloc.start()
+    found = rare_words.words_by_part(folder, batch, 3)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * kept
+    words, documents = (np.frombuffer(b"".join(found[c]), "<i8") for c in ("words", "documents"))
+    want = rare_words.word_hashes(folder, ids.ravel(), np.repeat(np.arange(4_000), 500))
+    assert sorted(zip(words, documents)) == sorted(zip(*want))
+
+
+def test_rarest_words_are_found_in_little_memory():
+    rng = np.random.default_rng(29)
+    words, documents = rng.integers(-90_000, 90_000, 400_000), rng.integers(0, 100_000, 400_000)
+    peaks, found = [], []
+    for search in (rare_words.rarest_shared, rare_words.rarest_shared_in_slices):
+        tracemalloc.start()
+        found.append(search(words, documents))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert (found[0] == found[1]).all()
+    assert peaks[1] < 0.6 * peaks[0]
+
+
 def test_copies_of_a_document_stay_apart(spark):
     # Made-up texts, each there twice under one id.
     rng = np.random.default_rng(13)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,16 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import drop_stored, release_shuffles, stored
-from tidewater.llm.tokens import encoder
+from tidewater.llm.tokens import NARROW_SPLIT, encoder
 
-# Documents for each part of the word index.
+# Documents for each part of the word index, and those whose words are hashed at once.
 PART_ROWS = 8_000
+HASHED_ROWS = 500
+# Sorting takes many times the room of a part's words, so they are sorted in so many slices.
+SLICES = 4
 
 
 @functools.cache
 def letter_tokens(folder: str) -> tuple[np.ndarray, np.ndarray]:
     """For each token id whether it starts, and whether it ends, with a letter."""
-    found = encoder(folder)
+    found = encoder(folder, split=NARROW_SPLIT)
     pieces = [found.decode_single_token_bytes(i) for i in range(found.n_vocab)]
     return (np.array([x[:1].isalpha() or x[0] > 127 for x in pieces]),
             np.array([x[-1:].isalpha() or x[-1] > 127 for x in pieces]))
@@ -55,6 +59,29 @@ def word_hashes(folder: str, tokens: np.ndarray, owners: np.ndarray) -> tuple[np
     return words[new], owners[new]
 
 
+def words_by_part(folder: str, batch: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Each part's word hashes, and the documents that have them, as arrays in bytes.
+
+    Hashing takes many times the room of the ids, so it goes through ``batch``
+    (document, rest) a few rows at a time.
+    """
+    bounds = np.array([(n << 64) // parts - (1 << 63) for n in range(1, parts)], dtype=np.int64)
+    words, documents = [[] for _ in range(parts)], [[] for _ in range(parts)]
+    for at in range(0, len(batch), HASHED_ROWS):
+        rows = batch[at:at + HASHED_ROWS]
+        ids = np.frombuffer(b"".join(rows["rest"]), dtype="<u4")
+        if not len(ids):
+            continue
+        sizes = rows["rest"].str.len().to_numpy() // 4
+        found, owners = word_hashes(folder, ids, np.repeat(np.arange(len(rows)), sizes))
+        holders = rows["document"].to_numpy()[owners]
+        for part, (start, end) in enumerate(pairwise([0, *np.searchsorted(found, bounds), len(found)])):
+            words[part].append(found[start:end].tobytes())
+            documents[part].append(holders[start:end].tobytes())
+    return pd.DataFrame([(part, b"".join(words[part]), b"".join(documents[part]))
+                         for part in range(parts) if any(words[part])], columns=["part", "words", "documents"])
+
+
 def least_held(documents: np.ndarray, held: np.ndarray, words: np.ndarray, others: np.ndarray) -> np.ndarray:
     """One column (document, held, word, other) for each document, that of its rarest word."""
     order = np.lexsort((words, held, documents))
@@ -76,6 +103,16 @@ def rarest_shared(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return least_held(documents[shared], held[shared], words[shared], documents[other])
 
 
+def rarest_shared_in_slices(words: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """What ``rarest_shared`` finds, in less memory: all that have a word are in its slice."""
+    found = np.empty((4, 0), dtype=np.int64)
+    for n in range(SLICES):
+        own = words % SLICES == n
+        if own.any():
+            found = least_held(*np.hstack([found, rarest_shared(words[own], documents[own])]))
+    return found
+
+
 def rare_word_groups(tokens: DataFrame, rows: int, folder: str) -> DataFrame:
     """Groups of the documents in ``tokens`` (document, rest: ids as bytes).
 
@@ -88,19 +125,12 @@ def rare_word_groups(tokens: DataFrame, rows: int, folder: str) -> DataFrame:
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch["rest"]), dtype="<u4")
-            if not len(ids):
-                continue
-            sizes = batch["rest"].str.len().to_numpy() // 4
-            words, owners = word_hashes(folder, ids, np.repeat(np.arange(len(batch)), sizes))
-            documents = batch["document"].to_numpy()[owners]
-            bounds = np.searchsorted(words, [(n << 64) // parts - (1 << 63) for n in range(1, parts)])
-            yield pd.DataFrame({"part": range(parts), "words": [x.tobytes() for x in np.split(words, bounds)],
-                                "documents": [x.tobytes() for x in np.split(documents, bounds)]})
+            yield words_by_part(folder, batch, parts)
 
     # A part's findings stay arrays, dealt by document, as there is one for most of a document's words.
     def rarest(part: pd.DataFrame) -> pd.DataFrame:
-        found = rarest_shared(*(np.frombuffer(b"".join(part[c]), dtype="<i8") for c in ("words", "documents")))
+        words, documents = (np.frombuffer(b"".join(part[c]), dtype="<i8") for c in ("words", "documents"))
+        found = rarest_shared_in_slices(words, documents)
         section = (found[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(section, kind="stable")
         cuts = np.searchsorted(section[order], np.arange(1, parts, dtype=np.uint64))
