@@ -87,6 +87,31 @@ def test_pivot_search_equals_brute_force(spark):
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_block_search_with_many_groups():
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(size=(900, 6)) * rng.choice([1, 40, 300], size=(900, 1)))
+    vectors[300:600] = vectors[0]
+    ids = rng.permutation(900)
+    got = vector_search.search_block(ids[::50], vectors[::50], ids, vectors, 5)
+    want = []
+    for query_id, scores in zip(ids[::50], vectors[::50] @ vectors.T):
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != query_id][:5]
+        want += [(query_id, ids[i], int(scores[i])) for i in best]
+    assert sorted(got) == sorted(want)
+
+
+def test_pivots_rule_out_distant_groups():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(2, 16)) * 100
+    near, far = (np.floor(c + rng.normal(size=(50, 16))) for c in centres)
+    pivots = vector_search.pivot_vectors(16)
+    own = vector_search.distances(near, pivots)
+    bounds = [vector_search.score_bounds(near, own, group, vector_search.distances(group, pivots))
+              for group in (near, far)]
+    assert (bounds[0] >= (near @ near.T).max(axis=1)).all() and (bounds[1] >= (near @ far.T).max(axis=1)).all()
+    assert (bounds[1] < np.sort(near @ near.T, axis=1)[:, -6]).all()
+
+
 def test_longest_url_rule_wins(spark):
     urls = [("http://WWW.Example.net/en/x?q", "example.net/en/", "allow"),
             ("http://example.net/fr/", "net/", "block"), ("http://example.net", None, "allow"),

op2_pivot_search: score candidates in groups that share a pivot bound

Symptom: The vector search spent nearly all its time in Python, 996 CPU seconds per GB of input on 0.02 GB of vectors.
Evidence: Each query bounded, sorted and gathered all candidates of a block by itself, 2.8 CPU seconds for 512 queries and 7,326 candidates; one matrix product scores them in 0.02.
Fix: Candidates near the same pivot form groups of 128 with one bound each, and all queries that a group can still improve are scored against it in one product.
Effect: at 0.6 GB of input CPU 273 -> 198 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7351 -> 851 s, shuffle 5.27 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 121 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 204 -> 203 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -8,8 +8,10 @@ so a lower bound on the distance is an upper bound on the score.  The pivot
 table holds every candidate's distance to ``PIVOTS`` fixed vectors; by the
 triangle inequality, the largest difference between the query's and the
 candidate's distances to one pivot bounds their own distance from below.
-Candidates are scored in the order of their bounds until the k-th best score
-is above every bound that is left, which makes the result exact.
+Candidates near the same pivot form groups, and a group's ranges in the table
+bound the scores of all its members.  Groups are scored as a whole, those of
+high bounds first.  A query skips the groups whose bounds are below its k-th
+best score, which makes the result exact.
 
 Queries and candidates meet in blocks of bounded size, so a task holds one
 block of each, however large the table is.
@@ -32,7 +34,8 @@ PIVOTS = 16
 # Rows of a candidate and of a query block.
 CANDIDATE_BLOCK = 8_192
 QUERY_BLOCK = 512
-SCORED_AT_ONCE = 1_024
+# Candidates that share a bound and are scored in one matrix product.
+GROUP = 128
 MATCH = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -66,28 +69,40 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def score_bounds(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each query a score that none of ``vectors`` exceeds.
+
+    ``own`` and ``table`` are the pivot distances of queries and vectors.
+    """
+    apart = np.maximum(table.min(axis=0) - own, own - table.max(axis=0)).max(axis=1).clip(0)
+    squares = (queries ** 2).sum(1) + (vectors ** 2).sum(1).max()
+    # A little slack covers rounding in the square roots.
+    return (squares - apart ** 2) / 2 + 1e-3 * (1 + squares)
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
                  vectors: np.ndarray, top: int) -> list[tuple[int, int, int]]:
     """The ``top`` best candidates of one block for each query."""
     pivots = pivot_vectors(vectors.shape[1])
     table, own = distances(vectors, pivots), distances(queries, pivots)
-    norms, found = (vectors ** 2).sum(1), []
-    for query_id, query, near in zip(query_ids, queries, own):
-        apart = np.abs(table - near).max(axis=1)
-        # A little slack covers rounding in the square roots.
-        bound = (norms + query @ query - apart ** 2) / 2 + 1e-3 * (1 + norms)
-        order = np.argsort(-bound, kind="stable")
-        best = np.zeros((0, 2))
-        for at in range(0, len(order), SCORED_AT_ONCE):
-            if len(best) == top and best[-1, 0] > bound[order[at]]:
-                break
-            some = order[at:at + SCORED_AT_ONCE]
-            some = some[ids[some] != query_id]
-            scored = np.column_stack([vectors[some] @ query, some])
-            best = np.concatenate([best, scored])
-            best = best[np.lexsort((ids[best[:, 1].astype(int)], -best[:, 0]))][:top]
-        found += [(query_id, ids[int(i)], int(score)) for score, i in best]
-    return found
+    near = np.lexsort((table.min(axis=1), table.argmin(axis=1)))
+    groups = np.split(near, range(GROUP, len(near), GROUP))
+    bounds = np.array([score_bounds(queries, own, vectors[g], table[g]) for g in groups])
+    least = np.full(len(queries), -np.inf)
+    asked, found, scores = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+    for n in np.argsort(-bounds.max(axis=1)):
+        still, group = np.flatnonzero(bounds[n] >= least), groups[n]
+        scored = queries[still] @ vectors[group].T
+        row, column = np.nonzero((scored >= least[still, None]) & (query_ids[still, None] != ids[group]))
+        asked = np.concatenate([asked, still[row]])
+        found = np.concatenate([found, ids[group[column]]])
+        scores = np.concatenate([scores, scored[row, column]])
+        order = np.lexsort((found, -scores, asked))
+        place = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+        order, place = order[place < top], place[place < top]
+        asked, found, scores = asked[order], found[order], scores[order]
+        least[asked[place == top - 1]] = scores[place == top - 1]
+    return [(query_ids[q], i, int(score)) for q, i, score in zip(asked, found, scores)]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
