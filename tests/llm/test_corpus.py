@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
@@ -10,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
@@ -143,6 +145,27 @@ def test_different_symbols_are_no_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
 
 
+def test_near_duplicates_of_odd_rows(spark):
+    changed = PROSE.replace("word0 ", "other ", 1)
+    rows = spark.createDataFrame([(None, PROSE), (1, None), (2, ""), (3, PROSE), (3, PROSE), (4, changed), (5, "word0")],
+                                 "doc_id bigint, text string")
+    got = sorted(map(tuple, near_duplicates.near_duplicates(rows).collect()))
+    assert got == [(1, 1, 0, 2), (2, 1, 0, 2), (3, 3, 1, 2), (3, 3, 1, 2), (4, 3, 1, 1), (5, 5, 0, 1)]
+
+
+def test_texts_are_split_into_words():
+    for text in ("", " ", "One, TWO_2;three\x1cfour\x00", "Größe – “naïve” İx\u00a0½", "日本 語"):
+        assert near_duplicates.words_of(text) == re.findall(r"\w+", text.lower())
+
+
+def test_bands_hold_the_least_hashes():
+    runs = np.unique(np.random.default_rng(8).integers(0, 1 << 63, 1_100, dtype=np.uint64))
+    factors, summands = near_duplicates.hash_functions(6)
+    least = [min((int(run) * int(a) + int(b)) % 2**64 for run in runs) for a, b in zip(factors, summands)]
+    want = [xxhash.xxh64_intdigest(np.array(least[at:at + 3], dtype=np.uint64).tobytes()) - 2**63 for at in (0, 3)]
+    assert near_duplicates.band_hashes(runs, 2, 3) == want
+
+
 def test_toxic_words_are_found(spark):
     # Made-up training texts; "grumble" stands for an insult.
     rng = np.random.default_rng(5)

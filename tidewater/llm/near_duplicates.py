op4_jaccard_join: cheaper text signatures and checks of near copies

Symptom: Finding near duplicates on 0.51 GB took 547 task seconds per GB, 452 of them Python CPU, most of it in the stage that computes signatures.
Evidence: For each text the code drew its hash functions again, filled large temporary arrays, looked words up twice and sorted through a slow general routine; each small group of candidates was sorted as a pandas table.
Fix: Hash functions are drawn once and applied to 512 runs at a time, words of ASCII texts are split instead of matched, and groups are checked as Arrow tables; all hash values are as before.
Effect: at 0.6 GB of input CPU 796 -> 603 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 5620 -> 3482 s, shuffle 12.72 -> 12.72 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 13.28 GB, longest task 84 -> 67 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 0.6 GB of input CPU 561 -> 452 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -10,10 +10,12 @@ separate tasks that return counts and a spanning forest, never pairs.
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ HASHES = 128
 BLOCK = 512
 CACHED_WORDS = 500_000
 WORD = re.compile(r"\w+")
+# Characters that end a word, for texts in ASCII.
+SPACES = {code: " " for code in range(128) if not WORD.match(chr(code))}
 
 
 def band_shape(similarity: float = SIMILARITY, recall: float = RECALL,
@@ -39,30 +43,52 @@ def band_shape(similarity: float = SIMILARITY, recall: float = RECALL,
                key=lambda s: s[1], default=(hashes, 1))
 
 
-def run_hashes(text: str, cache: dict[str, int]) -> np.ndarray:
+class WordHashes(dict[str, int]):
+    """The hash of each word, computed when it is first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = xxhash.xxh64_intdigest(word)
+        return self[word]
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; splitting is cheaper than matching."""
+    text = text.lower()
+    return text.translate(SPACES).split() if text.isascii() else WORD.findall(text)
+
+
+def run_hashes(text: str, cache: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the five-word runs of a text.
 
     Case and punctuation don't count.  A text of fewer words is one run.
     """
-    words = WORD.findall(text.lower())
+    words = words_of(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    for word in set(words).difference(cache):
-        cache[word] = xxhash.xxh64_intdigest(word)
     row = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
     runs = np.zeros(max(1, len(row) - RUN + 1), dtype=np.uint64)
     for i in range(min(RUN, len(row))):
         runs = (runs ^ row[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
+
+
+@functools.cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and summands of ``count`` fixed hash functions."""
+    draw = np.random.default_rng(7).integers(1, 1 << 63, size=(2, count), dtype=np.uint64)
+    return draw[0] | np.uint64(1), draw[1]
 
 
 def band_hashes(runs: np.ndarray, bands: int, rows: int) -> list[int]:
     """One hash for each band of the set's MinHash signature."""
-    draw = np.random.default_rng(7).integers(1, 1 << 63, size=(2, bands * rows), dtype=np.uint64)
+    factors, summands = hash_functions(bands * rows)
     least = np.full(bands * rows, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(runs), 4_096):
-        mixed = runs[at:at + 4_096, None] * (draw[0] | np.uint64(1)) + draw[1]
+    # Few runs at a time, so that their hashes stay in the processor's cache.
+    for at in range(0, len(runs), 512):
+        mixed = runs[at:at + 512, None] * factors
+        mixed += summands
         least = np.minimum(least, mixed.min(axis=0))
     return [xxhash.xxh64_intdigest(band.tobytes()) - (1 << 63) for band in least.reshape(bands, rows)]
 
@@ -76,7 +102,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("copy_key binary, bands array<bigint>")
     def signed(texts: pd.Series) -> pd.DataFrame:
-        cache, found = {}, []
+        cache, found = WordHashes(), []
         for text in texts:
             if len(cache) > CACHED_WORDS:
                 cache.clear()
@@ -113,13 +139,14 @@ def similar_rows(sets: list[np.ndarray], left: int, same: bool) -> np.ndarray:
     return common >= SIMILARITY * union - 1e-4
 
 
-def _verify(rows: pd.DataFrame) -> pd.DataFrame:
+def _verify(rows: pa.Table) -> pa.Table:
     """Links of each text in a pair of blocks, and a smaller linked text."""
-    rows = rows.sort_values(["block", "doc_id"])
-    ids = rows["doc_id"].to_numpy()
-    first, last = rows["low"].iloc[0], rows["high"].iloc[0]
-    left = int((rows["block"] == first).sum())
-    sets = [np.frombuffer(x, dtype="<u8") for x in rows["runs"]]
+    ids, blocks = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+    order = np.lexsort((ids, blocks))
+    ids = ids[order]
+    first, last = rows["low"][0].as_py(), rows["high"][0].as_py()
+    left = int((blocks == first).sum())
+    sets = [np.frombuffer(rows["runs"][n].as_buffer(), dtype="<u8") for n in order.tolist()]
     if first == last:
         linked = similar_rows(sets, left, True)
         np.fill_diagonal(linked, False)
@@ -128,7 +155,7 @@ def _verify(rows: pd.DataFrame) -> pd.DataFrame:
         linked[:left, left:] = similar_rows(sets, left, False)
         linked |= linked.T
     else:
-        return pd.DataFrame({"doc_id": [], "links": [], "root": []})
+        return pa.table({"doc_id": ids[:0], "links": ids[:0], "root": ids[:0]})
     root = np.full(len(ids), -1)
     for start in np.argsort(ids, kind="stable"):
         if root[start] < 0:
@@ -136,7 +163,7 @@ def _verify(rows: pd.DataFrame) -> pd.DataFrame:
             while len(edge):
                 edge = np.flatnonzero(linked[edge].any(axis=0) & (root < 0))
                 root[edge] = start
-    return pd.DataFrame({"doc_id": ids, "links": linked.sum(axis=1), "root": ids[root]})
+    return pa.table({"doc_id": ids, "links": linked.sum(axis=1), "root": ids[root]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -170,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def runs(texts_: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
+        cache = WordHashes()
         return pd.Series([run_hashes(t, cache).tobytes() for t in texts_])
 
     # A text meets each block once: in its own block's turn or the other's.
@@ -183,7 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                           F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high")))
     verified = stored(paired.groupBy("candidates", "low", "high")
-                            .applyInPandas(_verify, "doc_id bigint, links bigint, root bigint"),
+                            .applyInArrow(_verify, "doc_id bigint, links bigint, root bigint"),
                       "near-links")
     classes = components(verified.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
