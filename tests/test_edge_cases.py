@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import extract, reports, rollups, warehouse
+from tidewater.operators import extract, quality, reports, rollups, warehouse
 from tidewater.operators.keys import assign_keys
 from tests.fixtures import raw_events
 
@@ -188,3 +189,16 @@ def test_only_complete_objects_are_decoded(spark):
     rows = archive.parse_archive_lines(lines).orderBy("line_no").collect()
     assert [r.actor_id for r in rows] == list(good.values())
     assert [r.line for r in archive.quarantine(lines).orderBy("line_no").collect()] == bad
+
+
+@pytest.mark.parametrize("slots", [1, 3, 1 << 20])
+def test_dedup_keeps_one_row_per_id(spark, monkeypatch, slots):
+    monkeypatch.setattr(quality, "ID_SLOTS", slots)
+    ids = ["1", "2", "2", "3", "", None, None, "4", "4", "4"]
+    rows = [(i, "WatchEvent", None, (7, None) if i else None, i, "f") for i in ids]
+    raw = spark.createDataFrame(rows, "id string, type string, actor struct<id: bigint, login: string>, "
+                                      "repo struct<id: bigint, name: string>, created_at string, archive_file string")
+    got = quality.dedup_events(raw).collect()
+    assert sorted(tuple(r) for r in got if r.id) == [(i, "WatchEvent", i, None, None, 7, None, "f") for i in "1234"]
+    assert sorted(str(r.id) for r in got if not r.id) == ["", "None"]
+    assert quality.dedup_events(raw.limit(0)).count() == 0

@@ -36,6 +36,11 @@ def test_no_python_on_rows(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_events_without_copies_are_not_shuffled(spark, sf001):
+    text = plan(quality.dedup_events(spark, sf001))
+    assert "LeftAnti, BuildRight" in text and "SortMergeJoin" not in text
+
+
 def test_day_prefix_reaches_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:

dedup_events: shuffle ids and copied events instead of all events

Symptom: Removing repeated events shuffled 227 MB for 0.07 GB of input, though only 0.4 % of the ids come twice.
Evidence: Dropping duplicates by id sends every row with its names and texts through the shuffle; the ids alone take 15 MB.
Fix: Ids are counted first, and only rows in the hash slot of a repeated id are shuffled; the slots are broadcast, at most 1,048,576 of them at any data size.
Effect: at 1 GB of input CPU 390 -> 354 s, shuffle 2.37 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 1589 -> 1616 s, shuffle 14.30 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 6.71 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 422 -> 352 s, shuffle 2.37 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -8,16 +8,29 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.events import event_time, file_day, file_hour, is_kept, month_start
 
+# Ids are hashed to so many slots, which bounds the broadcast table of those with copies.
+ID_SLOTS = 1 << 20
+
 
 def dedup_events(raw: DataFrame) -> DataFrame:
-    """One row per event id; rows sharing an id are copies of one event."""
+    """One row per event id; rows sharing an id are copies of one event.
+
+    Few events have copies, so ids are counted first, and only rows in the slot
+    of a repeated id are shuffled.  With many more repeated ids than slots, that
+    is nearly every row.
+    """
     flat = raw.select("id", "type", "created_at",
                       F.col("actor.id").alias("actor_id"),
                       F.col("actor.login").alias("actor_login"),
                       F.col("repo.id").alias("repo_id"),
                       F.col("repo.name").alias("repo_name"),
                       "archive_file")
-    return flat.dropDuplicates(["id"])
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    repeated = F.broadcast(flat.groupBy("id").count().filter("count > 1")
+                               .select(slot.alias("slot")).distinct())
+    single = flat.join(repeated, slot == F.col("slot"), "left_anti")
+    copied = flat.join(repeated, slot == F.col("slot"), "left_semi")
+    return single.union(copied.dropDuplicates(["id"]))
 
 
 def hourly_type_volume(raw: DataFrame) -> DataFrame:
